@@ -39,15 +39,19 @@ _ALL = "_all"
 
 def exact_quantile(df: DataFrame, groups: Sequence[str], value: str, q: float | str, *,
                    out: str = "quantile", accuracy: int = 10000,
-                   max_bracket: int = 200_000, max_rounds: int = 8) -> DataFrame:
+                   max_bracket: int = 200_000, max_rounds: int = 8,
+                   by_rank: bool = False) -> DataFrame:
     """One row per group having non-NULL values: ``groups``, ``n`` and ``out``.
 
     ``q`` is a level in [0, 1], or the name of a column holding each group's
     level (so one pass can serve quantiles at different levels).  NaN counts as
     missing.  Rows whose group keys are NULL are left out.  The result is small
     (one row per group) and is materialised before returning.
+
+    With ``by_rank`` the level is instead a 1-based rank ``k`` and ``out`` is
+    the k-th smallest value (no interpolation).
     """
-    if isinstance(q, (int, float)) and not 0.0 <= q <= 1.0:
+    if isinstance(q, (int, float)) and not by_rank and not 0.0 <= q <= 1.0:
         raise ValueError("q must lie in [0, 1]")
     groups = list(groups)
     keys = groups or [_ALL]
@@ -58,15 +62,16 @@ def exact_quantile(df: DataFrame, groups: Sequence[str], value: str, q: float |
         data = data.withColumn(_ALL, F.lit(0))
     data = data.where(F.col("_v").isNotNull() & ~F.isnan("_v")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        result = _exact(data, keys, out, accuracy, max_bracket, max_rounds)
+        result = _exact(data, keys, out, accuracy, max_bracket, max_rounds, by_rank)
     finally:
         data.unpersist()
     return result.drop(_ALL) if not groups else result
 
 
 def _exact(data: DataFrame, keys: list[str], out: str, accuracy: int,
-           max_bracket: int, max_rounds: int) -> DataFrame:
-    h = F.col("_q") * (F.col("n") - F.lit(1)).cast("double")
+           max_bracket: int, max_rounds: int, by_rank: bool = False) -> DataFrame:
+    h = ((F.col("_q") - F.lit(1.0)) if by_rank
+         else F.col("_q") * (F.col("n") - F.lit(1)).cast("double"))
     state = (data.groupBy(*keys).agg(F.count("_v").alias("n"), F.first("_q").alias("_q"))
              .withColumn("k1", F.floor(h).cast("long") + F.lit(1))     # 1-based ranks
              .withColumn("k2", F.ceil(h).cast("long") + F.lit(1))
@@ -128,7 +133,9 @@ def _exact(data: DataFrame, keys: list[str], out: str, accuracy: int,
         F.first("n").alias("n"), F.first("k1").alias("k1"), F.first("_q").alias("_q"),
         F.min(F.when((F.col("_prev") < r1) & (F.col("_cum") >= r1), F.col("_v"))).alias("_x1"),
         F.min(F.when((F.col("_prev") < r2) & (F.col("_cum") >= r2), F.col("_v"))).alias("_x2"))
-    frac = F.col("_q") * (F.col("n") - F.lit(1)).cast("double") - (F.col("k1") - F.lit(1)).cast("double")
+    pos = ((F.col("_q") - F.lit(1.0)) if by_rank
+           else F.col("_q") * (F.col("n") - F.lit(1)).cast("double"))
+    frac = pos - (F.col("k1") - F.lit(1)).cast("double")
     result = (picked.select(*keys, "n",
                             (F.col("_x1") + (F.col("_x2") - F.col("_x1")) * frac).alias(out))
               .persist(StorageLevel.MEMORY_AND_DISK))

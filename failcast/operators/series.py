@@ -123,7 +123,7 @@ _AGG = {"sum": F.sum, "min": F.min, "max": F.max}
 def with_running(df: DataFrame, keys: Sequence[str], order_col: str, *,
                  name: str | None = None, value=None, columns: dict | None = None,
                  fn: str = "sum", reverse: bool = False, inclusive: bool = True,
-                 width: float | None = DEFAULT_WIDTH) -> DataFrame:
+                 width: float | None = DEFAULT_WIDTH, tiebreak: str | None = None) -> DataFrame:
     """Add running ``fn`` (sum, min or max) columns along each series.
 
     Give one ``name``/``value`` pair or several in ``columns`` (name to value
@@ -132,7 +132,7 @@ def with_running(df: DataFrame, keys: Sequence[str], order_col: str, *,
     current row out.  The scan is two-level: a window inside each segment, plus
     the aggregate of all earlier segments taken from a per-segment table (one
     row per segment) with a window over segments.  No task holds more than one
-    segment of a series.
+    segment of a series.  ``tiebreak`` orders rows with equal order values.
     """
     from failcast.operators.joins import join_small
 
@@ -141,13 +141,15 @@ def with_running(df: DataFrame, keys: Sequence[str], order_col: str, *,
         cols[name] = value
     keys = list(keys)
     agg = _AGG[fn]
-    order = F.col(order_col).desc() if reverse else F.col(order_col).asc()
+    order = [F.col(order_col).desc() if reverse else F.col(order_col).asc()]
+    if tiebreak:
+        order.append(F.col(tiebreak).desc() if reverse else F.col(tiebreak).asc())
     upto = 0 if inclusive else -1
     if width is None:
-        w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, upto)
+        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, upto)
         return df.select("*", *[agg(v).over(w).alias(n) for n, v in cols.items()])
     x = df.withColumn(SEG, _segment_of(order_col, width))
-    w_in = Window.partitionBy(*keys, SEG).orderBy(order).rowsBetween(Window.unboundedPreceding, upto)
+    w_in = Window.partitionBy(*keys, SEG).orderBy(*order).rowsBetween(Window.unboundedPreceding, upto)
     local = x.select("*", *[agg(v).over(w_in).alias(f"_l_{n}") for n, v in cols.items()])
     seg_order = F.col(SEG).desc() if reverse else F.col(SEG).asc()
     per_seg = x.groupBy(*keys, SEG).agg(*[agg(v).alias(f"_s_{n}") for n, v in cols.items()])
@@ -160,8 +162,8 @@ def with_running(df: DataFrame, keys: Sequence[str], order_col: str, *,
 
 
 def with_position(df: DataFrame, keys: Sequence[str], order_col: str, *, name: str = "_pos",
-                  width: float | None = DEFAULT_WIDTH) -> DataFrame:
+                  width: float | None = DEFAULT_WIDTH, tiebreak: str | None = None) -> DataFrame:
     """Add the 0-based row position of each row within its series."""
     out = with_running(df, keys, order_col, name=name, value=F.lit(1).cast("long"), fn="sum",
-                       inclusive=False, width=width)
+                       inclusive=False, width=width, tiebreak=tiebreak)
     return out.withColumn(name, F.col(name).cast("long"))
