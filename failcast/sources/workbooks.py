@@ -277,8 +277,16 @@ def infer_schema(files: DataFrame, partitions: int | None = None) -> DataFrame:
     return agg.select("header", "n_files", kind.alias("inferred_type"))
 
 
-def relative_to(root_uri: str):
-    """Column expression turning a landed file's URI back into its path under ``root_uri``."""
-    prefix = root_uri.rstrip("/") + "/"
-    return F.when(F.col("path").startswith(prefix),
-                  F.substring(F.col("path"), len(prefix) + 1, 1 << 20)).otherwise(F.col("path"))
+_SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+
+
+def relative_to(root: str):
+    """Column expression turning a landed file's URI back into its path under ``root``.
+
+    Scheme and authority are ignored on both sides (``file:/x`` and
+    ``file:///x`` name the same file).
+    """
+    prefix = re.sub(_SCHEME, "", root).rstrip("/") + "/"
+    bare = F.regexp_replace(F.col("path"), _SCHEME, "")
+    return F.when(bare.startswith(prefix),
+                  F.substring(bare, len(prefix) + 1, 1 << 20)).otherwise(F.col("path"))
