@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from failcast.operators.joins import join_small
+from failcast.session import checkpoint_root
 
 # Percentages sketched per refinement round: 0, 1/GRID, ..., 1.
 GRID = 1000
@@ -70,6 +71,7 @@ def exact_quantile(df: DataFrame, groups: Sequence[str], value: str, q: float |
 
 def _exact(data: DataFrame, keys: list[str], out: str, accuracy: int,
            max_bracket: int, max_rounds: int, by_rank: bool = False) -> DataFrame:
+    checkpoint_root(data.sparkSession)
     h = ((F.col("_q") - F.lit(1.0)) if by_rank
          else F.col("_q") * (F.col("n") - F.lit(1)).cast("double"))
     state = (data.groupBy(*keys).agg(F.count("_v").alias("n"), F.first("_q").alias("_q"))
@@ -108,14 +110,15 @@ def _exact(data: DataFrame, keys: list[str], out: str, accuracy: int,
         ok = (F.col("nlo").isNotNull()
               & (F.col("below") + F.col("nbelow") < F.col("k1"))
               & (F.col("below") + F.col("nbelow") + F.col("ninside") >= F.col("k2")))
+        # Each round's state is written to the checkpoint folder, so its plan
+        # does not carry every earlier round along.
         new_state = upd.select(
             *keys, "n", "_q", "k1", "k2",
             F.when(ok, F.col("below") + F.col("nbelow")).otherwise(F.col("below")).alias("below"),
             F.when(ok, F.col("nlo")).otherwise(F.col("lo")).alias("lo"),
             F.when(ok, F.col("nhi")).otherwise(F.col("hi")).alias("hi"),
             F.when(ok, F.col("ninside")).otherwise(F.col("inside")).alias("inside"),
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-        new_state.count()
+        ).checkpoint(eager=True)
         state.unpersist()
         state = new_state
     # Exact selection: distinct values inside each bracket, walked in order.

@@ -16,17 +16,24 @@ from failcast.operators.features import model_inputs
 from failcast.sources.bundles import ScoringModel
 
 
+def _num(v: float | None):
+    return F.lit(None if v is None else float(v)).cast("double")
+
+
 def standardized(model: ScoringModel, inputs: Sequence[str] = schemas.MODEL_INPUTS) -> list:
-    """``z_j = (x_j - center_j) / scale_j`` for the model inputs, in order."""
-    return [(F.col(c) - F.lit(float(m))) / F.lit(float(s))
+    """``z_j = (x_j - center_j) / scale_j`` for the model inputs, in order.
+
+    NULL when the input or a model value is missing, or the scale is 0.
+    """
+    return [F.try_divide(F.col(c).cast("double") - _num(m), _num(s))
             for c, m, s in zip(inputs, model.centers, model.scales)]
 
 
 def margin(model: ScoringModel, inputs: Sequence[str] = schemas.MODEL_INPUTS):
-    """Intercept plus the weighted sum of standardized inputs (NULL if any input is NULL)."""
-    total = F.lit(float(model.intercept))
+    """Intercept plus the weighted sum of standardized inputs (NULL if any part is NULL)."""
+    total = _num(model.intercept)
     for z, w in zip(standardized(model, inputs), model.weights):
-        total = total + F.lit(float(w)) * z
+        total = total + _num(w) * z
     return total
 
 

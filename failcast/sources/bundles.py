@@ -26,11 +26,11 @@ class InvalidModel(ValueError):
 @dataclass
 class ScoringModel:
     model_id: int
-    centers: list[float]
-    scales: list[float]
-    weights: list[float]
-    intercept: float
-    thresholds: dict[str, float]
+    centers: list[float | None]
+    scales: list[float | None]
+    weights: list[float | None]
+    intercept: float | None
+    thresholds: dict[str, float | None]
     global_median: float | None = None
     regime_medians: list[tuple[int, int, float]] = field(default_factory=list)
 
@@ -65,7 +65,13 @@ def load_model(terms: DataFrame, model_id: int, medians: DataFrame | None = None
     The terms must hold exactly 7 feature rows at positions 1-7 named as the
     model inputs, one intercept and one threshold for each of the 6 sensors.
     """
-    rows = terms.where(F.col("model_id") == F.lit(model_id)).limit(64).collect()
+    raw = terms.where(F.col("model_id") == F.lit(model_id)).limit(256).collect()
+    # Rows equal in (kind, name) are copies of one term; keep one.
+    seen, rows = set(), []
+    for r in raw:
+        if (r["kind"], r["name"]) not in seen:
+            seen.add((r["kind"], r["name"]))
+            rows.append(r)
     feats = sorted((r for r in rows if r["kind"] == "feature"), key=lambda r: r["position"] or 0)
     inters = [r for r in rows if r["kind"] == "intercept"]
     ths = {r["name"]: r["threshold"] for r in rows if r["kind"] == "threshold"}
@@ -74,11 +80,9 @@ def load_model(terms: DataFrame, model_id: int, medians: DataFrame | None = None
         raise InvalidModel(f"model {model_id}: feature rows {names} are not the 7 model inputs")
     if len(inters) != 1:
         raise InvalidModel(f"model {model_id}: {len(inters)} intercept rows")
-    if sorted(ths) != sorted(schemas.SENSORS) or any(v is None for v in ths.values()):
+    if sorted(ths) != sorted(schemas.SENSORS):
         raise InvalidModel(f"model {model_id}: thresholds for {sorted(ths)}")
-    for r in feats:
-        if r["center"] is None or r["scale"] in (None, 0.0) or r["weight"] is None:
-            raise InvalidModel(f"model {model_id}: feature {r['name']} lacks center, scale or weight")
+    # Missing values are kept: a NULL center, scale or weight makes the margin NULL.
     model = ScoringModel(model_id, [r["center"] for r in feats], [r["scale"] for r in feats],
                          [r["weight"] for r in feats], inters[0]["weight"], ths)
     if medians is not None:
