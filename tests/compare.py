@@ -38,13 +38,15 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
 def _key(v):
     if v is None or (isinstance(v, float) and math.isnan(v)):
         return (0, "")
-    if isinstance(v, (float, np.floating)):
-        return (1, f"{float(v):.5e}")
     if isinstance(v, (bool, np.bool_)):
         return (1, str(bool(v)))
+    if isinstance(v, (float, np.floating)) and float(v).is_integer():
+        v = int(v)
     if isinstance(v, (int, np.integer)):
-        return (1, f"{int(v):020d}")
-    return (1, str(v))
+        return (1, f"{int(v):+025d}")
+    if isinstance(v, (float, np.floating)):
+        return (2, f"{float(v):+.5e}")
+    return (3, str(v))
 
 
 def same(a: pd.DataFrame, b: pd.DataFrame, *, rel: float = 1e-6, abs_: float = 1e-9,
