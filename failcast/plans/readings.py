@@ -30,6 +30,18 @@ def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_readings(raw_readings(spark, data_dir))
 
 
+def curated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean readings written once to the shared checkpoint folder.
+
+    Jobs that read the clean rows several times (statistics, window edges, the
+    main pass) read this copy instead of repeating the de-duplication shuffle.
+    """
+    from failcast.session import checkpoint_root
+
+    checkpoint_root(spark)
+    return clean_readings(spark, data_dir).checkpoint(eager=True)
+
+
 def recode_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.recode_failure(clean_readings(spark, data_dir))
 
@@ -134,7 +146,7 @@ FEATURE_TABLE_COLUMNS = ["reading_id", "unit_id", "cycle", "preset_1", "preset_2
 def feature_table(spark: SparkSession, data_dir: str, *,
                   width: int | None = DEFAULT_WIDTH) -> DataFrame:
     """Label and every derived feature of each clean reading."""
-    clean = clean_readings(spark, data_dir)
+    clean = curated_readings(spark, data_dir)
     return features.build_features(clean, *SERIES, width=width).select(*FEATURE_TABLE_COLUMNS)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from failcast import schemas
 from failcast.operators import features
 from failcast.operators.scoring import scaled_inputs, with_prediction
-from failcast.plans.readings import SERIES, clean_readings, model_input_matrix
+from failcast.plans.readings import SERIES, curated_readings, model_input_matrix
 from failcast.session import scratch_dir
 from failcast.sources import bundles
 from failcast.sources.tables import read_table
@@ -42,19 +42,19 @@ def scored_features(clean: DataFrame, model: bundles.ScoringModel, *,
 def score_readings(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
     """Daily scoring of every clean reading with a saved model."""
     model = saved_model(spark, data_dir, model_id)
-    return scored_features(clean_readings(spark, data_dir), model).select(*SCORE_COLUMNS)
+    return scored_features(curated_readings(spark, data_dir), model).select(*SCORE_COLUMNS)
 
 
 def predict_probability(spark: SparkSession, data_dir: str,
                         model_id: int = DEFAULT_MODEL) -> DataFrame:
     model = saved_model(spark, data_dir, model_id)
-    out = scored_features(clean_readings(spark, data_dir), model)
+    out = scored_features(curated_readings(spark, data_dir), model)
     return out.select("reading_id", F.when(F.col("PRED").isNotNull(), F.col("prob_pos")).alias("prob_pos"))
 
 
 def _scored_clean(spark: SparkSession, data_dir: str, model_id: int) -> DataFrame:
     model = saved_model(spark, data_dir, model_id)
-    out = scored_features(clean_readings(spark, data_dir), model)
+    out = scored_features(curated_readings(spark, data_dir), model)
     return out.select("reading_id", "unit_id", "cycle", "read_at", "PRED",
                       F.when(F.col("PRED").isNotNull(), F.col("prob_pos")).alias("prob_pos"))
 
@@ -118,5 +118,5 @@ def run_daily_scoring(spark: SparkSession, data_dir: str, out_path: str,
                       model_id: int = DEFAULT_MODEL) -> None:
     """Batch entry point: score the clean readings of ``data_dir`` and write every column + PRED."""
     model = saved_model(spark, data_dir, model_id)
-    scored = scored_features(clean_readings(spark, data_dir), model)
+    scored = scored_features(curated_readings(spark, data_dir), model)
     scored.drop("_margin").write.mode("overwrite").parquet(out_path)
