@@ -40,7 +40,7 @@ _ALL = "_all"
 
 def exact_quantile(df: DataFrame, groups: Sequence[str], value: str, q: float | str, *,
                    out: str = "quantile", accuracy: int = 10000,
-                   max_bracket: int = 200_000, max_rounds: int = 8,
+                   max_bracket: int = 1_000_000, max_rounds: int = 8,
                    by_rank: bool = False) -> DataFrame:
     """One row per group having non-NULL values: ``groups``, ``n`` and ``out``.
 
