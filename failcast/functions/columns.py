@@ -45,13 +45,15 @@ def row_max(cols: Sequence[str | Column]) -> Column:
     return F.array_max(F.array(*[col_(c).cast("double") for c in cols]))
 
 
-def row_std_pop(cols: Sequence[str | Column]) -> Column:
+def row_std_pop(cols: Sequence[str | Column], n: Column | None = None,
+                mean: Column | None = None) -> Column:
     """Population standard deviation of the present values (two-pass: mean, then squares).
 
-    0 for one value, NULL for none.
+    0 for one value, NULL for none.  ``n`` and ``mean`` may be given as columns
+    computed earlier, to avoid repeating them inside every squared term.
     """
-    n = present_count(cols)
-    mean = row_sum(cols) / n
+    n = present_count(cols) if n is None else n
+    mean = row_sum(cols) / n if mean is None else mean
     squares = reduce(lambda a, b: a + b,
                      [F.coalesce((col_(c) - mean) * (col_(c) - mean), F.lit(0.0)) for c in cols],
                      F.lit(0.0))

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from failcast import schemas
-from failcast.functions.columns import (fail_code, row_max, row_std_pop, row_sum, true_count)
+from failcast.functions.columns import (fail_code, present_count, row_max, row_std_pop, row_sum,
+                                        true_count)
 from failcast.operators.joins import join_small
 from failcast.operators.quantiles import exact_quantile
 from failcast.operators.series import DEFAULT_WIDTH, with_series_columns
@@ -26,10 +27,18 @@ TOTAL = "Sum_of_variables"
 # --- row-wise -------------------------------------------------------------------------
 
 def with_row_features(df: DataFrame, sensors: Sequence[str] = schemas.SENSORS) -> DataFrame:
-    """Add ``Sum_of_variables``, ``Max_value_among_feat`` and ``Std_equip_features``."""
-    return df.select("*", row_sum(sensors).alias(TOTAL),
-                     row_max(sensors).alias("Max_value_among_feat"),
-                     row_std_pop(sensors).alias("Std_equip_features"))
+    """Add ``Sum_of_variables``, ``Max_value_among_feat`` and ``Std_equip_features``.
+
+    The count and mean of the present values are projected first and then
+    referenced, so the deviation does not repeat the whole sum inside each
+    squared term (smaller generated code).
+    """
+    first = df.select("*", row_sum(sensors).alias(TOTAL), present_count(sensors).alias("_npres"),
+                      row_max(sensors).alias("Max_value_among_feat"))
+    mean = first.select("*", F.try_divide(F.col(TOTAL), F.col("_npres").cast("double")).alias("_mean"))
+    return mean.select(*df.columns, TOTAL, "Max_value_among_feat",
+                       row_std_pop(sensors, n=F.col("_npres"), mean=F.col("_mean"))
+                       .alias("Std_equip_features"))
 
 
 # --- ordered windows ------------------------------------------------------------------
