@@ -81,12 +81,13 @@ def _exact(data: DataFrame, keys: list[str], out: str, accuracy: int,
              .withColumn("lo", F.lit(float("-inf"))).withColumn("hi", F.lit(float("inf")))
              .withColumn("inside", F.col("n"))
              .persist(StorageLevel.MEMORY_AND_DISK))
-    n_groups = state.count()
+    sizes = state.agg(F.count(F.lit(1)).alias("g"), F.max("inside").alias("m")).collect()[0]
+    n_groups, largest = sizes["g"], sizes["m"] or 0
     grid = F.array(*[F.lit(i / GRID) for i in range(GRID + 1)])
     for rnd in range(max_rounds):
-        big = state.where(F.col("inside") > max_bracket)
-        if big.limit(1).count() == 0:
+        if largest <= max_bracket:
             break
+        big = state.where(F.col("inside") > max_bracket)
         margin = (3.0 / accuracy) * (4 ** rnd)
         bounds = big.select(*keys, "lo", "hi", "below", "inside", "k1", "k2")
         sub = (join_small(data, bounds, keys, rows=n_groups)
@@ -121,6 +122,7 @@ def _exact(data: DataFrame, keys: list[str], out: str, accuracy: int,
         ).checkpoint(eager=True)
         state.unpersist()
         state = new_state
+        largest = state.agg(F.max("inside")).collect()[0][0] or 0
     # Exact selection: distinct values inside each bracket, walked in order.
     inside = (join_small(data, state.select(*keys, "lo", "hi"), keys, rows=n_groups)
               .where(F.col("_v").between(F.col("lo"), F.col("hi")))
