@@ -167,3 +167,25 @@ def with_position(df: DataFrame, keys: Sequence[str], order_col: str, *, name: s
     out = with_running(df, keys, order_col, name=name, value=F.lit(1).cast("long"), fn="sum",
                        inclusive=False, width=width, tiebreak=tiebreak)
     return out.withColumn(name, F.col(name).cast("long"))
+
+
+def rank_descending(df: DataFrame, value: str, out: str, *, width: float = 1.0 / 4096,
+                    keys: Sequence[str] = ()) -> DataFrame:
+    """Add ``out`` = 1 + the number of rows (per ``keys``) with a strictly larger ``value``.
+
+    Equal values share a rank (SQL ``rank`` over a descending order); a NULL value
+    gets a NULL rank.  Rows are first reduced to one per distinct value with its
+    count, and the counts above each value come from a two-level running sum over
+    value ranges of ``width``, so no single task ranks the whole table.
+    """
+    from failcast.operators.joins import join_small
+
+    keys = list(keys)
+    counts = (df.where(F.col(value).isNotNull()).groupBy(*keys, value)
+              .agg(F.count(F.lit(1)).alias("_c"))
+              .withColumn("_neg", -F.col(value).cast("double")))
+    above = with_running(counts, keys, "_neg", name="_above", value=F.col("_c"), fn="sum",
+                         inclusive=False, width=width)
+    ranks = above.select(*keys, value, (F.lit(1) + F.coalesce(F.col("_above"), F.lit(0)))
+                         .cast("int").alias(out))
+    return join_small(df, ranks, [*keys, value], "left")

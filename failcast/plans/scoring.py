@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from failcast import schemas
 from failcast.operators import features
 from failcast.operators.scoring import scaled_inputs, with_prediction
+from failcast.operators.series import rank_descending
 from failcast.plans.readings import SERIES, curated_readings, model_input_matrix
 from failcast.session import scratch_dir
 from failcast.sources import bundles
@@ -85,11 +86,10 @@ def unit_risk_ranking(spark: SparkSession, data_dir: str, model_id: int = DEFAUL
                                    F.count_if(F.col("PRED") == 1).alias("n_flagged"))
     per = per.withColumn("flagged_share", F.try_divide(F.col("n_flagged").cast("double"),
                                                        F.col("n_scored").cast("double")))
-    # One row per unit: a rank over the unit table, not over readings.
-    w = Window.orderBy(F.col("flagged_share").desc_nulls_last())
-    return per.select("unit_id", "n_scored", "n_flagged", "flagged_share",
-                      F.when(F.col("flagged_share").isNotNull(), F.rank().over(w))
-                      .cast("int").alias("risk_rank"))
+    # The unit table grows with the data, so the rank is computed from counts per
+    # distinct share rather than by one window over all units.
+    return rank_descending(per, "flagged_share", "risk_rank").select(
+        "unit_id", "n_scored", "n_flagged", "flagged_share", "risk_rank")
 
 
 def scaler_apply(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL) -> DataFrame:

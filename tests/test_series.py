@@ -66,3 +66,18 @@ def test_result_independent_of_partitioning(spark):
     a = features.with_series_features(df.repartition(1), ["unit_id"], "cycle", width=4)
     b = features.with_series_features(df.repartition(7, "reading_id"), ["unit_id"], "cycle", width=4)
     assert _rows(a, cols) == _rows(b, cols)
+
+
+def test_rank_descending_equals_sql_rank(spark):
+    from pyspark.sql import Window
+
+    from failcast.operators.series import rank_descending
+
+    rnd = random.Random(4)
+    rows = [(i, rnd.choice([None, 0.0, 0.25, 0.5, 0.5, 1.0, rnd.random()])) for i in range(300)]
+    df = spark.createDataFrame(rows, "id long, share double")
+    got = {r["id"]: r["rk"] for r in rank_descending(df, "share", "rk", width=0.1).collect()}
+    w = Window.orderBy(F.col("share").desc())
+    want = {r["id"]: (r["rk"] if r["share"] is not None else None)
+            for r in df.select("id", "share", F.rank().over(w).alias("rk")).collect()}
+    assert got == want
