@@ -46,6 +46,19 @@ def score_readings(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_M
     return scored_features(curated_readings(spark, data_dir), model).select(*SCORE_COLUMNS)
 
 
+def score_readings_saved_medians(spark: SparkSession, data_dir: str,
+                                 model_id: int = DEFAULT_MODEL) -> DataFrame:
+    """Daily scoring with the model's saved medians of the sensor total.
+
+    As :func:`score_readings`, except that the overall and per-regime medians
+    come from the model's saved medians instead of the scored input, so a day's
+    predictions do not depend on which other readings arrived that day.
+    """
+    model = saved_model(spark, data_dir, model_id, with_medians=True)
+    return (scored_features(curated_readings(spark, data_dir), model, saved_medians=True)
+            .select(*SCORE_COLUMNS))
+
+
 def predict_probability(spark: SparkSession, data_dir: str,
                         model_id: int = DEFAULT_MODEL) -> DataFrame:
     model = saved_model(spark, data_dir, model_id)
