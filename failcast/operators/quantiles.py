@@ -4,7 +4,8 @@ Spark's ``percentile``/``median`` aggregates keep every value of a group in one
 buffer, which fails when one group holds a third of a very large table.  The
 exact operator here instead:
 
-1. counts each group exactly;
+1. counts each group exactly; when no group exceeds ``max_bracket`` values, the
+   bound is proven and Spark's exact ``percentile`` aggregate finishes in one pass;
 2. while a group's bracket (initially all its values) holds more than
    ``max_bracket`` values, sketches the bracket with ``percentile_approx`` (a
    mergeable sketch, combined map-side) at a fixed grid of percentages, picks
@@ -83,6 +84,19 @@ def _exact(data: DataFrame, keys: list[str], out: str, accuracy: int,
              .persist(StorageLevel.MEMORY_AND_DISK))
     sizes = state.agg(F.count(F.lit(1)).alias("g"), F.max("inside").alias("m")).collect()[0]
     n_groups, largest = sizes["g"], sizes["m"] or 0
+    if largest <= max_bracket and not by_rank:
+        # Every group is proven to hold at most max_bracket values, so Spark's
+        # exact percentile aggregate has a bounded buffer; one aggregation suffices.
+        levels = sorted({r["_q"] for r in state.select("_q").distinct().collect()})
+        pct = data.groupBy(*keys).agg(
+            F.count("_v").alias("n"), F.first("_q").alias("_q"),
+            F.percentile("_v", F.array(*[F.lit(float(v)) for v in levels])).alias("_p"))
+        pick = F.array_position(F.array(*[F.lit(float(v)) for v in levels]), F.col("_q"))
+        result = (pct.select(*keys, "n", F.element_at("_p", pick.cast("int")).alias(out))
+                  .persist(StorageLevel.MEMORY_AND_DISK))
+        result.count()
+        state.unpersist()
+        return result
     grid = F.array(*[F.lit(i / GRID) for i in range(GRID + 1)])
     for rnd in range(max_rounds):
         if largest <= max_bracket:
