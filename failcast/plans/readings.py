@@ -55,8 +55,16 @@ def sensor_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flag_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Columns of the feature table whose name contains ``FLAG`` (case-sensitive)."""
-    cols = feature_table(spark, data_dir).columns
+    """Columns of the feature table whose name contains ``FLAG`` (case-sensitive).
+
+    Only the feature table's schema is needed, so its statistics are given as
+    placeholders and no Spark job runs.
+    """
+    empty = spark.createDataFrame([], "preset_1 int, preset_2 int, median double")
+    plan = features.build_features(clean_readings(spark, data_dir), *SERIES,
+                                   thresholds={s: None for s in schemas.SENSORS},
+                                   median=0.0, medians=empty)
+    cols = plan.select(*FEATURE_TABLE_COLUMNS).columns
     rows = [(c, i + 1) for i, c in enumerate(cols) if "FLAG" in c]
     return spark.createDataFrame(rows, "column_name string, position int")
 
