@@ -12,9 +12,9 @@ micro-batch is applied with ``foreachBatch`` as an upsert:
   re-measurement replaces the earlier row;
 * the merged buckets are first written to a staging folder named after the
   batch id, then copied over the touched buckets (dynamic partition
-  overwrite).  If a run stops anywhere in between, the replayed batch finds
-  its complete staging copy and only repeats the copy, so no row is lost or
-  doubled;
+  overwrite), and the staging folder is removed.  If a run stops in between,
+  the replayed batch finds its complete staging copy and only repeats the
+  copy, so no row is lost or doubled;
 * derived tables (labels, rolling features, alerts, scores) depend only on the
   rows of one unit, so after each upsert they are recomputed for the touched
   buckets only and overwritten the same way.
@@ -70,12 +70,23 @@ class CurationStream:
         return spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
 
     def _overwrite(self, spark: SparkSession, df: DataFrame, path: str, stage: str) -> None:
-        """Write ``df`` to ``stage`` (if not already complete), then over its buckets of ``path``."""
+        """Write ``df`` to ``stage`` (if not already complete), then over its buckets of ``path``.
+
+        A staging folder written by this run is removed once its copy is in
+        place; one left by an interrupted earlier run is reused and kept.  The
+        merge is idempotent, so a batch replayed after the removal recomputes
+        the same buckets.
+        """
+        made_here = False
         if not self._exists(spark, f"{stage}/_SUCCESS"):
             df.write.mode("overwrite").partitionBy(BUCKET).parquet(stage)
+            made_here = True
         staged = spark.read.parquet(stage)
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(path))
+        if made_here:
+            p = spark._jvm.org.apache.hadoop.fs.Path(stage)
+            p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
