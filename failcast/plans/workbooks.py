@@ -23,10 +23,12 @@ def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workbook_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workbook files that cannot be ingested, with the reason."""
     return wb.quarantined(wb.parse_workbooks(_files(spark, data_dir)))
 
 
 def workbook_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One inferred type per header text across the first sheets of all workbooks."""
     return wb.infer_schema(_files(spark, data_dir))
 
 
@@ -39,6 +41,7 @@ def score_ingested(rows: DataFrame, model) -> DataFrame:
 
 
 def score_workbooks(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
+    """Daily scoring straight from workbooks: features per file and the model's prediction."""
     model = saved_model(spark, data_dir, model_id)
     return score_ingested(ingest_workbooks(spark, data_dir), model)
 
