@@ -52,10 +52,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     setting gets a fresh temporary folder; a cluster must name a shared folder,
     since a machine-local one would not survive the loss of an executor.
     """
-    conf = spark.sparkContext.getConf()
-    root = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.sparkContext.getCheckpointDir() or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None)
     if root:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(root)
@@ -64,9 +62,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running on a cluster")
     root = tempfile.mkdtemp(prefix="failcast-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir() or root
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:

@@ -13,10 +13,9 @@ def spark():
 
     extra = {"spark.driver.memory": "6g"}
     spark = build_session("local[4]", app_name="failcast-tests", shuffle_partitions=8, extra=extra)
-    if not spark.sparkContext.getConf().get("spark.checkpoint.dir", None):
-        root = tempfile.mkdtemp(prefix="failcast-test-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+    if not (spark.sparkContext.getCheckpointDir()
+            or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="failcast-test-"))
     yield spark
 
 
