@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from failcast.llm.tables import materialise, read_columns, slices, texts_of
-from failcast.llm.tokens import library_encoder, tokenizer_file
+from failcast.llm.tokens import byte_level_encoder, tokenizer_file
 
 BACKOFF = 0.4
 BLOCK_BYTES = 24 << 20  # of text in a block of documents, about
@@ -49,7 +49,7 @@ def _blocks(docs: DataFrame, definition: str) -> DataFrame:
     """Documents as token ids, gathered in blocks of one half each."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = library_encoder(definition, " ")
+        encode = byte_level_encoder(definition)
         number = TaskContext.get().partitionId() << 32
         held: list[tuple[list, list, list]] = [([], [], []), ([], [], [])]
 

@@ -20,10 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from failcast.llm.tables import read_columns, slices, texts_of
-from failcast.llm.tokens import WordEncoder, tokenizer_file
-
-# The split pattern the rank files are made for.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from failcast.llm.tokens import PATTERN, WordEncoder, tokenizer_file
 
 # One step contracts the lowest-ranked pair of every word: all its occurrences, or
 # only the leftmost where a merge could give rise to a pair of lower rank (alone).

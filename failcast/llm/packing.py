@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from failcast.llm.tables import read_columns, slices, texts_of
-from failcast.llm.tokens import library_encoder, tokenizer_file
+from failcast.llm.tokens import byte_level_encoder, tokenizer_file
 
 SCHEMA = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
           "ids binary")
@@ -160,7 +160,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
     end = np.uint32(end_id).tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, packer = library_encoder(definition, " "), LevelPacker(capacity)
+        encode, packer = byte_level_encoder(definition), LevelPacker(capacity)
         sequence = TaskContext.get().partitionId() << 40
         for part in slices(batches, "text"):
             for doc_id, ids in zip(part.column("doc_id").to_pylist(), encode(texts_of(part, "text"))):

@@ -9,6 +9,7 @@ a row, and most words of a corpus repeat.
 from __future__ import annotations
 
 import functools
+import json
 import os
 import re
 from array import array
@@ -20,18 +21,33 @@ TRAILING = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 LAST_LATIN = "ɏ"
 
+# The split pattern of byte-level BPE vocabularies.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def _byte_characters() -> dict[str, int]:
+    """The characters that stand for bytes in byte-level vocabularies: printable bytes for themselves."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+BYTE_OF = _byte_characters()
+
 
 class WordEncoder:
     """Ids of texts as little-endian unsigned 32-bit integers.
 
     ``encode`` gives the ids of pieces of text.  ``space`` is what a word keeps
     of the space before it: ``" "`` if the tokenizer attaches it to the word,
-    ``""`` if it drops white space.  ``most`` bounds the words remembered; the
-    memory is emptied when it is full, which costs time and changes no id.
+    ``""`` if it drops white space.  ``lower`` says that the tokenizer ignores case.
+    ``most`` bounds the words remembered; a memory is emptied when it is full, which
+    costs time and changes no id.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], space: str, most: int = 300_000):
-        self.encode, self.space, self.most = encode, space, most
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], space: str, lower: bool = False,
+                 most: int = 400_000):
+        self.encode, self.space, self.lower, self.most = encode, space, lower, most
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
@@ -69,7 +85,10 @@ class WordEncoder:
         for w in words:
             core = w.rstrip(TRAILING)
             if len(core) < len(w) and core.isalpha() and core[-1] <= LAST_LATIN:
-                parts[w] = (self.space + core, w[len(core):])
+                end = w[len(core):]
+                parts[w] = (self.space + (core.lower() if self.lower and core.isascii() else core), end)
+            elif self.lower and w.isascii() and "<|" not in w:  # special tokens keep their case
+                parts[w] = (self.space + w.lower(),)
             else:
                 parts[w] = (self.space + w,)
         new = [p for p in {*first, *(p for x in parts.values() for p in x)} if p not in self.pieces]
@@ -95,7 +114,29 @@ def library_encoder(definition: str, space: str) -> WordEncoder:
             out += [array("I", e.ids).tobytes() for e in found]
         return out
 
-    return WordEncoder(encode, space)
+    normal = json.loads(definition)["normalizer"] or {}
+    return WordEncoder(encode, space, "Lowercase" in {x["type"] for x in normal.get("normalizers", [normal]) if x})
+
+
+@functools.lru_cache(maxsize=2)
+def byte_level_encoder(definition: str) -> Callable[[list[str]], list[bytes]]:
+    """An encoder for a ``tokenizers`` definition of the byte-level BPE kind, on ``tiktoken``.
+
+    Gives the ids that the ``tokenizers`` library gives, special tokens in the text
+    included, several times faster.  It merges by id, so the ids must follow the order
+    of the merges; other definitions are refused.
+    """
+    import tiktoken
+
+    parsed = json.loads(definition)
+    vocabulary, steps = parsed["model"]["vocab"], parsed["model"]["merges"]
+    merged = [vocabulary["".join(x.split(" ") if isinstance(x, str) else x)] for x in steps]
+    if (parsed["normalizer"], parsed["pre_tokenizer"]["type"], merged) != (None, "ByteLevel", sorted(merged)):
+        raise ValueError("the tokenizer is not a byte-level BPE with ids in the order of its merges")
+    special = {x["content"]: x["id"] for x in parsed["added_tokens"]}
+    ranks = {bytes(BYTE_OF[c] for c in token): i for token, i in vocabulary.items() if token not in special}
+    encoding = tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    return lambda texts: [encoding.encode_to_numpy(text, allowed_special="all").tobytes() for text in texts]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
