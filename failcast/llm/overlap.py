@@ -194,6 +194,9 @@ def _open_pairs(entries: DataFrame, labels: DataFrame, percent: int) -> DataFram
         "column_id", "doc_id AS a", "size AS size_a", "position AS position_a", "component AS component_a")
     joined = (outside.join(rows, "column_id").where("component != component_a AND (component = main OR a < doc_id)")
               .where(_fits("size", "size_a", percent))
+              # Columns in common: before this one at most the fewer, from it on at most the fewer.
+              .where(f"(least(position, position_a) + least(size - position, size_a - position_a)) * {100 + percent}"
+                     f" >= {percent} * (size + size_a)")
               .selectExpr("least(a, doc_id) AS a", "greatest(a, doc_id) AS b", "greatest(size, size_a) AS larger",
                           "size + size_a AS sizes"))
     # Beyond the first columns of the larger one, at most ceil(share of its size) - 1 can be common.
