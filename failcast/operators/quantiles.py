@@ -2,165 +2,91 @@
 
 Spark's ``percentile``/``median`` aggregates keep every value of a group in one
 buffer, which fails when one group holds a third of a very large table.  The
-exact operator here instead:
-
-1. counts each group exactly; when no group exceeds ``max_bracket`` values, the
-   bound is proven and Spark's exact ``percentile`` aggregate finishes in one pass;
-2. while a group's bracket (initially all its values) holds more than
-   ``max_bracket`` values, sketches the bracket with ``percentile_approx`` (a
-   mergeable sketch, combined map-side) at a fixed grid of percentages, picks
-   grid points around the target ranks as a new bracket, and counts in one
-   scan the values below and inside it; a new bracket is only accepted when the
-   counts prove it contains the target ranks, so the answer never depends on
-   the sketch being right (a rejected bracket is retried with a wider margin);
-3. takes the distinct values inside each bracket with their counts and walks
-   them in order with a running sum to find the values at the target ranks,
-   interpolating linearly between them.
-
-Only per-group counts and bracket bounds are collected, to decide whether to
-refine again.  The quantile is the common "linear" one: position
-``h = q * (n - 1)`` from 0 in the sorted values, interpolated between
-``floor(h)`` and ``ceil(h)``; ``q = 0.5`` is the usual median.
+exact operator here works on the number of rows per distinct value, combined
+before the shuffle, so a frequent value costs one row:
+
+1. a sketch cuts each group's distinct values into about ``BINS`` ranges;
+2. a running sum over the ranges finds the one that holds each wanted rank;
+3. a running sum over the values of that range finds the value at the rank.
+
+The answer does not depend on where the sketch cuts.  The quantile is the common
+"linear" one: position ``h = q * (n - 1)`` from 0 in the sorted values,
+interpolated between ``floor(h)`` and ``ceil(h)``; ``q = 0.5`` is the usual median.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from failcast.operators.joins import join_small
-from failcast.session import checkpoint_root
+from failcast.session import scratch_dir
 
-# Percentages sketched per refinement round: 0, 1/GRID, ..., 1.
-GRID = 1000
+BINS = 1000
 _ALL = "_all"
 
 
 def exact_quantile(df: DataFrame, groups: Sequence[str], value: str, q: float | str, *,
-                   out: str = "quantile", accuracy: int = 10000,
-                   max_bracket: int = 1_000_000, max_rounds: int = 8,
-                   by_rank: bool = False) -> DataFrame:
+                   out: str = "quantile", by_rank: bool = False) -> DataFrame:
     """One row per group having non-NULL values: ``groups``, ``n`` and ``out``.
 
     ``q`` is a level in [0, 1], or the name of a column holding each group's
     level (so one pass can serve quantiles at different levels).  NaN counts as
     missing.  Rows whose group keys are NULL are left out.  The result is small
-    (one row per group) and is materialised before returning.
+    (one row per group) and is computed before returning.
 
     With ``by_rank`` the level is instead a 1-based rank ``k`` and ``out`` is
     the k-th smallest value (no interpolation).
     """
     if isinstance(q, (int, float)) and not by_rank and not 0.0 <= q <= 1.0:
         raise ValueError("q must lie in [0, 1]")
-    groups = list(groups)
-    keys = groups or [_ALL]
-    v = F.col(value).cast("double")
+    keys = list(groups) or [_ALL]
     level = F.lit(float(q)) if isinstance(q, (int, float)) else F.col(q).cast("double")
-    data = df.select(*[F.col(g) for g in groups], v.alias("_v"), level.alias("_q"))
+    data = df.select(*[F.col(g) for g in groups], F.col(value).cast("double").alias("_v"), level.alias("_q"))
     if not groups:
         data = data.withColumn(_ALL, F.lit(0))
-    data = data.where(F.col("_v").isNotNull() & ~F.isnan("_v")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        result = _exact(data, keys, out, accuracy, max_bracket, max_rounds, by_rank)
-    finally:
-        data.unpersist()
-    return result.drop(_ALL) if not groups else result
-
-
-def _exact(data: DataFrame, keys: list[str], out: str, accuracy: int,
-           max_bracket: int, max_rounds: int, by_rank: bool = False) -> DataFrame:
-    checkpoint_root(data.sparkSession)
-    h = ((F.col("_q") - F.lit(1.0)) if by_rank
-         else F.col("_q") * (F.col("n") - F.lit(1)).cast("double"))
-    state = (data.groupBy(*keys).agg(F.count("_v").alias("n"), F.first("_q").alias("_q"))
-             .withColumn("k1", F.floor(h).cast("long") + F.lit(1))     # 1-based ranks
-             .withColumn("k2", F.ceil(h).cast("long") + F.lit(1))
-             .withColumn("below", F.lit(0).cast("long"))
-             .withColumn("lo", F.lit(float("-inf"))).withColumn("hi", F.lit(float("inf")))
-             .withColumn("inside", F.col("n"))
-             .persist(StorageLevel.MEMORY_AND_DISK))
-    sizes = state.agg(F.count(F.lit(1)).alias("g"), F.max("inside").alias("m")).collect()[0]
-    n_groups, largest = sizes["g"], sizes["m"] or 0
-    if largest <= max_bracket and not by_rank:
-        # Every group is proven to hold at most max_bracket values, so Spark's
-        # exact percentile aggregate has a bounded buffer; one aggregation suffices.
-        levels = sorted({r["_q"] for r in state.select("_q").distinct().collect()})
-        pct = data.groupBy(*keys).agg(
-            F.count("_v").alias("n"), F.first("_q").alias("_q"),
-            F.percentile("_v", F.array(*[F.lit(float(v)) for v in levels])).alias("_p"))
-        pick = F.array_position(F.array(*[F.lit(float(v)) for v in levels]), F.col("_q"))
-        result = (pct.select(*keys, "n", F.element_at("_p", pick.cast("int")).alias(out))
-                  .persist(StorageLevel.MEMORY_AND_DISK))
-        result.count()
-        state.unpersist()
-        return result
-    grid = F.array(*[F.lit(i / GRID) for i in range(GRID + 1)])
-    for rnd in range(max_rounds):
-        if largest <= max_bracket:
-            break
-        big = state.where(F.col("inside") > max_bracket)
-        margin = (3.0 / accuracy) * (4 ** rnd)
-        bounds = big.select(*keys, "lo", "hi", "below", "inside", "k1", "k2")
-        sub = (join_small(data, bounds, keys, rows=n_groups)
-               .where(F.col("_v").between(F.col("lo"), F.col("hi"))))
-        sk = sub.groupBy(*keys).agg(
-            *[F.first(c).alias(c) for c in ("k1", "k2", "below", "inside", "lo", "hi")],
-            F.percentile_approx("_v", grid, accuracy).alias("_g"))
-        t1 = (F.col("k1") - F.col("below")).cast("double") / F.col("inside")
-        t2 = (F.col("k2") - F.col("below")).cast("double") / F.col("inside")
-        i_lo = F.greatest(F.lit(0), F.floor((t1 - F.lit(margin)) * GRID).cast("int") - F.lit(1))
-        i_hi = F.least(F.lit(GRID), F.ceil((t2 + F.lit(margin)) * GRID).cast("int") + F.lit(1))
-        cand = sk.select(*keys, "lo", "hi", F.element_at("_g", i_lo + 1).alias("nlo"),
-                         F.element_at("_g", i_hi + 1).alias("nhi"))
-        counted = (join_small(data, cand, keys, rows=n_groups)
-                   .where(F.col("_v").between(F.col("lo"), F.col("hi")))
-                   .groupBy(*keys)
-                   .agg(F.first("nlo").alias("nlo"), F.first("nhi").alias("nhi"),
-                        F.count_if(F.col("_v") < F.col("nlo")).alias("nbelow"),
-                        F.count_if(F.col("_v").between(F.col("nlo"), F.col("nhi"))).alias("ninside")))
-        upd = join_small(state, counted, keys, "left", rows=n_groups)
-        ok = (F.col("nlo").isNotNull()
-              & (F.col("below") + F.col("nbelow") < F.col("k1"))
-              & (F.col("below") + F.col("nbelow") + F.col("ninside") >= F.col("k2")))
-        # Each round's state is written to the checkpoint folder, so its plan
-        # does not carry every earlier round along.
-        new_state = upd.select(
-            *keys, "n", "_q", "k1", "k2",
-            F.when(ok, F.col("below") + F.col("nbelow")).otherwise(F.col("below")).alias("below"),
-            F.when(ok, F.col("nlo")).otherwise(F.col("lo")).alias("lo"),
-            F.when(ok, F.col("nhi")).otherwise(F.col("hi")).alias("hi"),
-            F.when(ok, F.col("ninside")).otherwise(F.col("inside")).alias("inside"),
-        ).checkpoint(eager=True)
-        state.unpersist()
-        state = new_state
-        largest = state.agg(F.max("inside")).collect()[0][0] or 0
-    # Exact selection: distinct values inside each bracket, walked in order.
-    inside = (join_small(data, state.select(*keys, "lo", "hi"), keys, rows=n_groups)
-              .where(F.col("_v").between(F.col("lo"), F.col("hi")))
-              .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
-    w = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    walked = (inside.withColumn("_cum", F.sum("_c").over(w))
-              .withColumn("_prev", F.col("_cum") - F.col("_c")))
-    hits = join_small(walked, state.select(*keys, "n", "_q", "k1", "k2", "below"), keys,
-                      rows=n_groups)
-    r1 = F.col("k1") - F.col("below")
-    r2 = F.col("k2") - F.col("below")
-    picked = hits.groupBy(*keys).agg(
-        F.first("n").alias("n"), F.first("k1").alias("k1"), F.first("_q").alias("_q"),
-        F.min(F.when((F.col("_prev") < r1) & (F.col("_cum") >= r1), F.col("_v"))).alias("_x1"),
-        F.min(F.when((F.col("_prev") < r2) & (F.col("_cum") >= r2), F.col("_v"))).alias("_x2"))
-    pos = ((F.col("_q") - F.lit(1.0)) if by_rank
-           else F.col("_q") * (F.col("n") - F.lit(1)).cast("double"))
-    frac = pos - (F.col("k1") - F.lit(1)).cast("double")
-    result = (picked.select(*keys, "n",
-                            (F.col("_x1") + (F.col("_x2") - F.col("_x1")) * frac).alias(out))
-              .persist(StorageLevel.MEMORY_AND_DISK))
-    result.count()
-    state.unpersist()
-    return result
+    data = data.where(F.col("_v").isNotNull() & ~F.isnan("_v")).dropna(subset=keys)
+    counts = data.groupBy(*keys, "_v").agg(F.count("*").alias("_c"), F.first("_q").alias("_q"))
+    counts = _written(counts, "value-counts")
+
+    cuts = F.array(*[F.lit(i / BINS) for i in range(1, BINS)])
+    position = F.col("_q") - 1 if by_rank else F.col("_q") * (F.col("n") - 1)
+    wanted = (counts.groupBy(*keys).agg(F.sum("_c").alias("n"), F.first("_q").alias("_q"),
+                                        F.array_distinct(F.percentile_approx("_v", cuts, 10 * BINS)).alias("_cuts"))
+              .withColumn("_h", position))
+    binned = (join_small(counts.drop("_q"), wanted.select(*keys, "_cuts"), keys)
+              .withColumn("_bin", _cuts_below("_cuts", "_v")).drop("_cuts"))
+    along = Window.partitionBy(*keys).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
+    bins = (binned.groupBy(*keys, "_bin").agg(F.sum("_c").alias("_size"))
+            .withColumn("_before", F.coalesce(F.sum("_size").over(along), F.lit(0))))
+    ranks = wanted.select(*keys, "n", "_h", F.explode(F.array_distinct(F.array(
+        F.floor("_h") + 1, F.ceil("_h") + 1))).alias("_rank"))
+    held = (join_small(bins, ranks, keys)
+            .where("_before < _rank AND _rank <= _before + _size").drop("_size"))
+    inside = Window.partitionBy(*keys, "_bin", "_rank").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    hits = (join_small(binned, held, [*keys, "_bin"])
+            .withColumn("_upto", F.col("_before") + F.sum("_c").over(inside))
+            .where("_rank <= _upto AND _rank > _upto - _c"))
+    low, high = F.min("_v"), F.max("_v")
+    share = F.first("_h") - F.floor(F.first("_h"))
+    result = hits.groupBy(*keys).agg(F.first("n").alias("n"), (low + (high - low) * share).alias(out))
+    return _written(result.drop(_ALL) if not groups else result, "quantiles")
+
+
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once, as a table in the shared scratch folder."""
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _cuts_below(cuts: str, value: str) -> F.Column:
+    """How many of the sorted ``cuts`` lie below ``value``, by halving the array."""
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(BINS.bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: at + F.when(
+        F.get(F.col(cuts), at + step - 1) < F.col(value), step).otherwise(0))
 
 
 def approx_quantile(df: DataFrame, groups: Sequence[str], value: str, q: float, *,

@@ -19,6 +19,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
     p.add_argument("--out", required=True, help="output folder or path")
     p.add_argument("--model-id", type=int, default=None)
+    p.add_argument("--bundle", default=None, help="score: model folder saved by a training run")
     p.add_argument("--master", default=None, help="only for local runs; spark-submit sets it")
     a = p.parse_args(argv)
     spark = build_session(a.master, app_name=f"failcast-{a.job}")
@@ -27,7 +28,7 @@ def main(argv: list[str] | None = None) -> None:
     elif a.job == "features":
         jobs.feature_table(spark, a.tables, a.out)
     elif a.job == "score":
-        jobs.score(spark, a.tables, a.out, a.model_id or DEFAULT_MODEL)
+        jobs.score(spark, a.tables, a.out, a.model_id or DEFAULT_MODEL, a.bundle)
     elif a.job == "ingest":
         jobs.ingest(spark, a.tables, a.out)
     else:

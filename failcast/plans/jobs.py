@@ -6,7 +6,8 @@ Each takes the folder holding the input tables and an output location:
   next to them, the data-quality report per source workbook;
 * ``features``: every input column of the curated readings plus every derived
   feature column;
-* ``score``: every input and derived column plus ``PRED`` for a saved model;
+* ``score``: every input and derived column plus ``PRED`` for a saved model,
+  from the tables or from the bundle folder of a training run;
 * ``ingest``: rows of the usable workbooks and the quarantine list;
 * ``train``: the monthly training job, writing a model bundle.
 """
@@ -34,8 +35,8 @@ def feature_table(spark: SparkSession, data_dir: str, out_path: str) -> None:
 
 
 def score(spark: SparkSession, data_dir: str, out_path: str,
-          model_id: int = scoring.DEFAULT_MODEL) -> None:
-    scoring.run_daily_scoring(spark, data_dir, out_path, model_id)
+          model_id: int = scoring.DEFAULT_MODEL, bundle: str | None = None) -> None:
+    scoring.run_daily_scoring(spark, data_dir, out_path, model_id, bundle)
 
 
 def ingest(spark: SparkSession, data_dir: str, out_dir: str) -> None:

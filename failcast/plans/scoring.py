@@ -28,7 +28,7 @@ def saved_model(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODE
 
 
 def scored_features(clean: DataFrame, model: bundles.ScoringModel, *,
-                    saved_medians: bool = False) -> DataFrame:
+                    saved_medians: bool = False, keep_raw: bool = False) -> DataFrame:
     """Feature rows of ``clean`` with the model's flags, medians from the input (or saved), PRED."""
     kw = {}
     if saved_medians:
@@ -37,7 +37,7 @@ def scored_features(clean: DataFrame, model: bundles.ScoringModel, *,
         kw["medians"] = spark.createDataFrame(
             model.regime_medians, "preset_1 int, preset_2 int, median double")
     feats = features.build_features(clean, *SERIES, thresholds=model.thresholds, **kw)
-    return with_prediction(feats, model)
+    return with_prediction(feats, model, keep_raw=keep_raw)
 
 
 def score_readings(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
@@ -128,8 +128,16 @@ def model_bundle_roundtrip(spark: SparkSession, data_dir: str, root: str | None
 
 
 def run_daily_scoring(spark: SparkSession, data_dir: str, out_path: str,
-                      model_id: int = DEFAULT_MODEL) -> None:
-    """Batch entry point: score the clean readings of ``data_dir`` and write every column + PRED."""
-    model = saved_model(spark, data_dir, model_id)
-    scored = scored_features(curated_readings(spark, data_dir), model)
+                      model_id: int = DEFAULT_MODEL, bundle: str | None = None) -> None:
+    """Batch entry point: score the clean readings of ``data_dir`` and write every column + PRED.
+
+    The model comes from the ``model_terms`` table, or from the folder ``bundle``
+    that a training run saved.  Missing derived values stay NULL.
+    """
+    if bundle:
+        terms, _ = bundles.read_bundle(spark, bundle)
+        model = bundles.load_model(terms, terms.select("model_id").first()[0])
+    else:
+        model = saved_model(spark, data_dir, model_id)
+    scored = scored_features(curated_readings(spark, data_dir), model, keep_raw=True)
     scored.drop("_margin").write.mode("overwrite").parquet(out_path)

@@ -65,13 +65,8 @@ def load_model(terms: DataFrame, model_id: int, medians: DataFrame | None = None
     The terms must hold exactly 7 feature rows at positions 1-7 named as the
     model inputs, one intercept and one threshold for each of the 6 sensors.
     """
-    raw = terms.where(F.col("model_id") == F.lit(model_id)).limit(256).collect()
     # Rows equal in (kind, name) are copies of one term; keep one.
-    seen, rows = set(), []
-    for r in raw:
-        if (r["kind"], r["name"]) not in seen:
-            seen.add((r["kind"], r["name"]))
-            rows.append(r)
+    rows = terms.where(F.col("model_id") == F.lit(model_id)).dropDuplicates(["kind", "name"]).collect()
     feats = sorted((r for r in rows if r["kind"] == "feature"), key=lambda r: r["position"] or 0)
     inters = [r for r in rows if r["kind"] == "intercept"]
     ths = {r["name"]: r["threshold"] for r in rows if r["kind"] == "threshold"}
@@ -86,12 +81,17 @@ def load_model(terms: DataFrame, model_id: int, medians: DataFrame | None = None
     model = ScoringModel(model_id, [r["center"] for r in feats], [r["scale"] for r in feats],
                          [r["weight"] for r in feats], inters[0]["weight"], ths)
     if medians is not None:
-        med_rows = medians.where(F.col("model_id") == F.lit(model_id)).collect()
-        for r in med_rows:
-            if r["preset_1"] is None and r["preset_2"] is None:
-                model.global_median = r["median_total"]
-            elif r["preset_1"] is not None and r["preset_2"] is not None:
-                model.regime_medians.append((r["preset_1"], r["preset_2"], r["median_total"]))
+        saved = medians.where(F.col("model_id") == F.lit(model_id))
+        by_regime = {}
+        for r in saved.select("preset_1", "preset_2", "median_total").distinct().collect():
+            regime = (r["preset_1"], r["preset_2"])
+            if regime in by_regime:
+                raise InvalidModel(f"model {model_id}: two different medians for regime {regime}")
+            by_regime[regime] = r["median_total"]
+        model.global_median = by_regime.pop((None, None), None)
+        if model.global_median is None:
+            raise InvalidModel(f"model {model_id}: no saved median over all readings")
+        model.regime_medians = [(*regime, median) for regime, median in by_regime.items() if None not in regime]
     return model
 
 

@@ -11,10 +11,12 @@ micro-batch is applied with ``foreachBatch`` as an upsert:
   ``reading_id``, per unit and cycle), so repeated loads change nothing and a
   re-measurement replaces the earlier row;
 * the merged buckets are first written to a staging folder named after the
-  batch id, then copied over the touched buckets (dynamic partition
-  overwrite), and the staging folder is removed.  If a run stops in between,
-  the replayed batch finds its complete staging copy and only repeats the
-  copy, so no row is lost or doubled;
+  checkpoint and the batch, and marked as complete; then they are copied over the
+  touched buckets (dynamic partition overwrite), and the staging folder is
+  removed.  If a run stops in between, the replayed batch finds its complete
+  staging copy and only repeats the copy, so no row is lost or doubled;
+* every touched bucket also gets an empty row, so that a bucket without any rows
+  left is replaced too; readers leave these rows out;
 * derived tables (labels, rolling features, alerts, scores) depend only on the
   rows of one unit, so after each upsert they are recomputed for the touched
   buckets only and overwritten the same way.
@@ -25,11 +27,13 @@ memory, so a reading arriving a month late simply updates its bucket.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from failcast import schemas
@@ -64,45 +68,56 @@ class CurationStream:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
-    def _read_buckets(self, spark: SparkSession, path: str, touched: list[int]) -> DataFrame | None:
-        if not self._exists(spark, path):
-            return None
-        return spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
-
-    def _overwrite(self, spark: SparkSession, df: DataFrame, path: str, stage: str) -> None:
-        """Write ``df`` to ``stage`` (if not already complete), then over its buckets of ``path``.
+    def _overwrite(self, spark: SparkSession, df: DataFrame, path: str, batch_id: int,
+                   touched: list[int]) -> None:
+        """Stage ``df`` (unless this batch's complete copy is there), then replace ``touched`` in ``path``.
 
         A staging folder written by this run is removed once its copy is in
         place; one left by an interrupted earlier run is reused and kept.  The
         merge is idempotent, so a batch replayed after the removal recomputes
         the same buckets.
         """
-        made_here = False
-        if not self._exists(spark, f"{stage}/_SUCCESS"):
-            df.write.mode("overwrite").partitionBy(BUCKET).parquet(stage)
-            made_here = True
-        staged = spark.read.parquet(stage)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(path))
+        run = hashlib.sha256(self.checkpoint.encode()).hexdigest()[:16]
+        stage = f"{path}/_staging/{run}-{batch_id}"
+        made_here = not self._exists(spark, f"{stage}/_COMPLETE")
+        if made_here:
+            empty = spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int")
+            self._stage(spark, df.unionByName(empty, allowMissingColumns=True), stage)
+        self._replace(spark, spark.read.schema(_nullable(df.schema)).parquet(stage), path)
         if made_here:
             p = spark._jvm.org.apache.hadoop.fs.Path(stage)
             p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)
 
+    def _stage(self, spark: SparkSession, rows: DataFrame, stage: str) -> None:
+        """Write ``rows`` and, once they are all there, the mark that says so."""
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(BUCKET).parquet(stage)
+        mark = spark._jvm.org.apache.hadoop.fs.Path(f"{stage}/_COMPLETE")
+        mark.getFileSystem(spark._jsc.hadoopConfiguration()).create(mark).close()
+
+    def _replace(self, spark: SparkSession, staged: DataFrame, path: str) -> None:
+        """Put the buckets of ``staged`` in place of those in ``path``."""
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET).parquet(path))
+
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.withColumn(BUCKET, unit_bucket(self.buckets))
         touched = [r[BUCKET] for r in rows.select(BUCKET).distinct().collect()]
         if not touched:
             return
-        stage = f"{self.table}/_staging/batch={batch_id}"
-        current = self._read_buckets(spark, self.table, touched)
-        merged_in = rows if current is None else current.unionByName(rows)
-        merged = clean_readings(merged_in.select(*schemas.READINGS.fieldNames(), BUCKET))
-        self._overwrite(spark, merged, self.table, stage)
-        curated = self._read_buckets(spark, self.table, touched)
+        schema = _nullable(rows.select(*schemas.READINGS.fieldNames(), BUCKET).schema)
+
+        def current() -> DataFrame:
+            table = spark.read.schema(schema).parquet(self.table)
+            return table.where(F.col(BUCKET).isin(touched) & F.col("reading_id").isNotNull())
+
+        known = rows.select(*schema.fieldNames())
+        if self._exists(spark, self.table):
+            known = current().unionByName(known)
+        self._overwrite(spark, clean_readings(known), self.table, batch_id, touched)
         for d in self.derived:
-            out = d.build(curated.drop(BUCKET)).withColumn(BUCKET, unit_bucket(self.buckets))
-            self._overwrite(spark, out, d.path, f"{d.path}/_staging/batch={batch_id}")
+            out = d.build(current().drop(BUCKET)).withColumn(BUCKET, unit_bucket(self.buckets))
+            self._overwrite(spark, out, d.path, batch_id, touched)
 
     def start(self, spark: SparkSession, available_now: bool = True) -> StreamingQuery:
         # Landed files may sit in sub-folders; their names carry no columns.
@@ -117,6 +132,10 @@ class CurationStream:
         return writer.start()
 
 
+def _nullable(schema: T.StructType) -> T.StructType:
+    return T.StructType([T.StructField(f.name, f.dataType) for f in schema])
+
+
 def read_current(spark: SparkSession, path: str) -> DataFrame:
     """The current content of a bucketed table, without the bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
+    return spark.read.parquet(path).where("reading_id IS NOT NULL").drop(BUCKET)
