@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -188,14 +188,17 @@ def _open_pairs(entries: DataFrame, labels: DataFrame, percent: int) -> DataFram
                .agg(F.min(F.struct("position", "doc_id", "component")).alias("c"), F.min("component").alias("lo"),
                     F.max("component").alias("hi"))
                .where("lo != hi").selectExpr("column_id", "c.component AS main"))
-    rows = labelled.join(central, "column_id")
+    # The columns before this one that a document can have in common with any other.
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("position")) - 1
+    rows = labelled.withColumn("earlier", place).join(central, "column_id")
     # A pair in different components has one document, at least, outside the column's main component.
     outside = rows.where("component != main").selectExpr(
-        "column_id", "doc_id AS a", "size AS size_a", "position AS position_a", "component AS component_a")
+        "column_id", "doc_id AS a", "size AS size_a", "position AS position_a", "earlier AS earlier_a",
+        "component AS component_a")
     joined = (outside.join(rows, "column_id").where("component != component_a AND (component = main OR a < doc_id)")
               .where(_fits("size", "size_a", percent))
               # Columns in common: before this one at most the fewer, from it on at most the fewer.
-              .where(f"(least(position, position_a) + least(size - position, size_a - position_a)) * {100 + percent}"
+              .where(f"(least(earlier, earlier_a) + least(size - position, size_a - position_a)) * {100 + percent}"
                      f" >= {percent} * (size + size_a)")
               .selectExpr("least(a, doc_id) AS a", "greatest(a, doc_id) AS b", "greatest(size, size_a) AS larger",
                           "size + size_a AS sizes"))
