@@ -252,8 +252,11 @@ def approx_sensor_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based 85th percentile of each sensor, rank error at most 1e-4 of the count."""
     clean = clean_readings(spark, data_dir)
     long = clean.select(*schemas.SENSORS).unpivot([], schemas.SENSORS, "sensor", "value")
-    return approx_quantile(long, ["sensor"], "value", 0.85, out="threshold").select(
-        "sensor", F.col("n").alias("n_present"), "threshold")
+    present = approx_quantile(long, ["sensor"], "value", 0.85, out="threshold")
+    # Sensors with no present value still get a row.
+    names = spark.createDataFrame([(s,) for s in schemas.SENSORS], "sensor string")
+    return names.join(present, "sensor", "left").select(
+        "sensor", F.coalesce("n", F.lit(0)).cast("long").alias("n_present"), "threshold")
 
 
 def approx_global_median(spark: SparkSession, data_dir: str) -> DataFrame:
