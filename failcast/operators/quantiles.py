@@ -22,19 +22,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from failcast.operators.joins import join_small
-from failcast.session import scratch_dir
+from failcast.sources.tables import materialise
 
 BINS = 1000
 _ALL = "_all"
 
 
-def exact_quantile(df: DataFrame, groups: Sequence[str], value: str, q: float | str, *,
+def exact_quantile(df: DataFrame, groups: Sequence[str], value: str, q: float | str | list[float], *,
                    out: str = "quantile", by_rank: bool = False) -> DataFrame:
     """One row per group having non-NULL values: ``groups``, ``n`` and ``out``.
 
     ``q`` is a level in [0, 1], or the name of a column holding each group's
-    level (so one pass can serve quantiles at different levels).  NaN counts as
-    missing.  Rows whose group keys are NULL are left out.  The result is small
+    level (so one pass can serve quantiles at different levels), or a list of
+    levels, which gives one row per group and level with a column ``level``.  NaN
+    counts as missing.  Rows whose group keys are NULL are left out.  The result is small
     (one row per group) and is computed before returning.
 
     With ``by_rank`` the level is instead a 1-based rank ``k`` and ``out`` is
@@ -43,43 +44,39 @@ def exact_quantile(df: DataFrame, groups: Sequence[str], value: str, q: float |
     if isinstance(q, (int, float)) and not by_rank and not 0.0 <= q <= 1.0:
         raise ValueError("q must lie in [0, 1]")
     keys = list(groups) or [_ALL]
-    level = F.lit(float(q)) if isinstance(q, (int, float)) else F.col(q).cast("double")
+    levels = q if isinstance(q, list) else None
+    level = F.col(q).cast("double") if isinstance(q, str) else F.lit(None if levels else float(q)).cast("double")
     data = df.select(*[F.col(g) for g in groups], F.col(value).cast("double").alias("_v"), level.alias("_q"))
     if not groups:
         data = data.withColumn(_ALL, F.lit(0))
     data = data.where(F.col("_v").isNotNull() & ~F.isnan("_v")).dropna(subset=keys)
     counts = data.groupBy(*keys, "_v").agg(F.count("*").alias("_c"), F.first("_q").alias("_q"))
-    counts = _written(counts, "value-counts")
+    counts = materialise(counts, "value-counts")
 
     cuts = F.array(*[F.lit(i / BINS) for i in range(1, BINS)])
     position = F.col("_q") - 1 if by_rank else F.col("_q") * (F.col("n") - 1)
     wanted = (counts.groupBy(*keys).agg(F.sum("_c").alias("n"), F.first("_q").alias("_q"),
-                                        F.array_distinct(F.percentile_approx("_v", cuts, 10 * BINS)).alias("_cuts"))
-              .withColumn("_h", position))
+                                        F.array_distinct(F.percentile_approx("_v", cuts, 10 * BINS)).alias("_cuts")))
     binned = (join_small(counts.drop("_q"), wanted.select(*keys, "_cuts"), keys)
               .withColumn("_bin", _cuts_below("_cuts", "_v")).drop("_cuts"))
     along = Window.partitionBy(*keys).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
     bins = (binned.groupBy(*keys, "_bin").agg(F.sum("_c").alias("_size"))
             .withColumn("_before", F.coalesce(F.sum("_size").over(along), F.lit(0))))
-    ranks = wanted.select(*keys, "n", "_h", F.explode(F.array_distinct(F.array(
+    if levels:
+        wanted = wanted.withColumn("_q", F.explode(F.array(*[F.lit(float(x)) for x in levels])))
+    ranks = wanted.withColumn("_h", position).select(*keys, "n", "_q", "_h", F.explode(F.array_distinct(F.array(
         F.floor("_h") + 1, F.ceil("_h") + 1))).alias("_rank"))
     held = (join_small(bins, ranks, keys)
             .where("_before < _rank AND _rank <= _before + _size").drop("_size"))
-    inside = Window.partitionBy(*keys, "_bin", "_rank").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy(*keys, "_bin", "_q", "_rank").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     hits = (join_small(binned, held, [*keys, "_bin"])
             .withColumn("_upto", F.col("_before") + F.sum("_c").over(inside))
             .where("_rank <= _upto AND _rank > _upto - _c"))
     low, high = F.min("_v"), F.max("_v")
     share = F.first("_h") - F.floor(F.first("_h"))
-    result = hits.groupBy(*keys).agg(F.first("n").alias("n"), (low + (high - low) * share).alias(out))
-    return _written(result.drop(_ALL) if not groups else result, "quantiles")
-
-
-def _written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` computed once, as a table in the shared scratch folder."""
-    path = scratch_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    result = hits.groupBy(*keys, "_q").agg(F.first("n").alias("n"), (low + (high - low) * share).alias(out))
+    result = result.withColumnRenamed("_q", "level") if levels else result.drop("_q")
+    return materialise(result.drop(_ALL) if not groups else result, "quantiles")
 
 
 def _cuts_below(cuts: str, value: str) -> F.Column:

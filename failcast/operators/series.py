@@ -31,7 +31,7 @@ HALO = "_halo"
 # Order values per segment.  A segment holds at most this many rows (about 4
 # million), which bounds the rows any single window task must sort however
 # skewed the keys; the edge table of one series then holds at most
-# 2 * (before + after) rows per 4 million rows of the series.
+# 2 * max(before, after) rows per 4 million rows of the series.
 DEFAULT_WIDTH = 1 << 22
 
 
@@ -66,23 +66,27 @@ def segment_series(df: DataFrame, keys: Sequence[str], order_col: str, *, before
     if width is None:
         return Segmented(df.withColumn(HALO, F.lit(False)), keys, order_col, False)
     x = df.withColumn(SEG, _segment_of(order_col, width))
-    depth = before + after
-    narrow = x.select(*keys, order_col, SEG, *carry)
+    depth = max(before, after)
+    narrow = x.select(*dict.fromkeys([*keys, order_col, SEG, *carry]))
     in_seg = Window.partitionBy(*keys, SEG)
-    ranked = (narrow
-              .withColumn("_rn", F.row_number().over(in_seg.orderBy(order_col)))
-              .withColumn("_cnt", F.count(F.lit(1)).over(in_seg)))
-    edges = ranked.where((F.col("_rn") <= depth) | (F.col("_rn") > F.col("_cnt") - depth))
+
+    def outermost(order: Column, head: Column, tail: Column) -> DataFrame:
+        # A plain bound on the rank lets Spark drop all other rows before the shuffle.
+        ranked = narrow.withColumn("_rn", F.row_number().over(in_seg.orderBy(order)))
+        return ranked.where(F.col("_rn") <= depth).select(*narrow.columns, head.alias("_head"), tail.alias("_tail"))
+
+    near = F.col("_rn")
+    edges = (outermost(F.col(order_col).asc(), near <= after, F.lit(False))
+             .unionByName(outermost(F.col(order_col).desc(), F.lit(False), near <= before))
+             .groupBy(*narrow.columns).agg(F.max("_head").alias("_head"), F.max("_tail").alias("_tail")))
     # The edge table keeps, per segment, enough rows that its order equals the
     # series order around every segment boundary.
     along = Window.partitionBy(*keys).orderBy(order_col)
     empty = F.array().cast("array<long>")
     later = (F.collect_set(SEG).over(along.rowsBetween(1, before)) if before else empty)
     earlier = (F.collect_set(SEG).over(along.rowsBetween(-after, -1)) if after else empty)
-    is_tail = F.col("_rn") > F.col("_cnt") - before
-    is_head = F.col("_rn") <= after
-    targets = F.array_union(F.when(is_tail, later).otherwise(empty),
-                            F.when(is_head, earlier).otherwise(empty))
+    targets = F.array_union(F.when(F.col("_tail"), later).otherwise(empty),
+                            F.when(F.col("_head"), earlier).otherwise(empty))
     halo = (edges
             .withColumn("_to", F.array_remove(targets, F.col(SEG)))
             .where(F.size("_to") > 0)

@@ -16,7 +16,7 @@ from failcast.operators import cleaning, features, history
 from failcast.operators.features import TOTAL
 from failcast.operators.quantiles import approx_quantile, exact_quantile
 from failcast.operators.series import DEFAULT_WIDTH
-from failcast.sources.tables import read_table
+from failcast.sources.tables import materialise, read_table
 
 SERIES = (["unit_id"], "cycle")
 
@@ -32,15 +32,13 @@ def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean readings written once to the shared checkpoint folder.
+    """Clean readings written once to the shared scratch folder.
 
     Jobs that read the clean rows several times (statistics, window edges, the
-    main pass) read this copy instead of repeating the de-duplication shuffle.
+    main pass) read the columns they need from this copy instead of repeating the
+    de-duplication shuffle.
     """
-    from failcast.session import checkpoint_root
-
-    checkpoint_root(spark)
-    return clean_readings(spark, data_dir).checkpoint(eager=True)
+    return materialise(clean_readings(spark, data_dir), "curated-readings")
 
 
 def recode_failure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,12 +206,12 @@ def late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of consecutive failing readings per unit."""
-    return history.failure_episodes(clean_readings(spark, data_dir))
+    return history.failure_episodes(curated_readings(spark, data_dir))
 
 
 def unit_failure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per unit: readings, failures, unknown states, episodes, first and last cycle."""
-    return history.unit_failure_summary(clean_readings(spark, data_dir))
+    return history.unit_failure_summary(curated_readings(spark, data_dir))
 
 
 def features_by_distance_to_failure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from failcast import schemas
+from failcast.session import scratch_dir
 
 
 class SchemaMismatch(ValueError):
@@ -47,3 +48,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
     if declared is not None:
         check_schema(df, declared, name)
     return df
+
+
+def materialise(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet to the shared scratch folder and read it back.
+
+    What follows reads only the columns it needs, several readers share one
+    computation, and a lost executor does not repeat it.
+    """
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
