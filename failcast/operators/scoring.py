@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from failcast import schemas
-from failcast.operators.features import model_inputs
+from failcast.operators.features import flag_expressions, model_inputs
 from failcast.sources.bundles import ScoringModel
 
 
@@ -58,6 +58,25 @@ def with_prediction(features: DataFrame, model: ScoringModel, *, keep_raw: bool
             .withColumn("prob_pos", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_margin")))))
 
 
+def with_each_model(features: DataFrame, models: Sequence[ScoringModel], keep: Sequence[str]) -> DataFrame:
+    """One row per feature row and model: ``keep``, ``model_id``, ``PRED`` and ``prob_pos``.
+
+    The features are read once.  Each model counts the flags by its own thresholds, so
+    ``features`` needs the sensor columns beside the model inputs.
+    """
+    count = "N_equip_feats_abv_85_pct"
+    flags = [sum((f.cast("int") for f in flag_expressions(m.thresholds, schemas.SENSORS)), F.lit(0)) for m in models]
+    rows = features.select(*keep, *model_inputs(features),
+                           *[f.alias(f"_flags_{i}") for i, f in enumerate(flags)])
+    scores = [F.struct(F.lit(m.model_id).cast("long").alias("model_id"),
+                       margin(m, [f"_flags_{i}" if c == count else c for c in schemas.MODEL_INPUTS]).alias("_margin"))
+              for i, m in enumerate(models)]
+    scores = F.array(*scores).cast("array<struct<model_id: bigint, _margin: double>>")  # typed without models too
+    return rows.select(*keep, F.inline(scores)).select(
+        *keep, "model_id", (F.col("_margin") > 0).cast("int").alias("PRED"),
+        (1 / (1 + F.exp(-F.col("_margin")))).alias("prob_pos"))
+
+
 def scaled_inputs(matrix: DataFrame, model: ScoringModel, id_col: str = "reading_id") -> DataFrame:
     """``id_col`` and ``z1``..``z7``: the model inputs standardized with the model's values."""
     zs = standardized(model)

@@ -20,6 +20,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--out", required=True, help="output folder or path")
     p.add_argument("--model-id", type=int, default=None)
     p.add_argument("--bundle", default=None, help="score: model folder saved by a training run")
+    p.add_argument("--files", default=None, help="ingest: folder of .xlsx files to read instead of the table")
     p.add_argument("--master", default=None, help="only for local runs; spark-submit sets it")
     a = p.parse_args(argv)
     spark = build_session(a.master, app_name=f"failcast-{a.job}")
@@ -30,7 +31,7 @@ def main(argv: list[str] | None = None) -> None:
     elif a.job == "score":
         jobs.score(spark, a.tables, a.out, a.model_id or DEFAULT_MODEL, a.bundle)
     elif a.job == "ingest":
-        jobs.ingest(spark, a.tables, a.out)
+        jobs.ingest(spark, a.tables, a.out, a.files)
     else:
         jobs.train(spark, a.tables, a.out, a.model_id or 0)
     spark.stop()

@@ -8,7 +8,8 @@ Each takes the folder holding the input tables and an output location:
   feature column;
 * ``score``: every input and derived column plus ``PRED`` for a saved model,
   from the tables or from the bundle folder of a training run;
-* ``ingest``: rows of the usable workbooks and the quarantine list;
+* ``ingest``: rows of the usable workbooks and the quarantine list, from the table or
+  from a folder of ``.xlsx`` files;
 * ``train``: the monthly training job, writing a model bundle.
 """
 
@@ -39,8 +40,8 @@ def score(spark: SparkSession, data_dir: str, out_path: str,
     scoring.run_daily_scoring(spark, data_dir, out_path, model_id, bundle)
 
 
-def ingest(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    workbooks.run_workbook_ingest(spark, data_dir, out_dir)
+def ingest(spark: SparkSession, data_dir: str, out_dir: str, folder: str | None = None) -> None:
+    workbooks.run_workbook_ingest(spark, data_dir, out_dir, folder)
 
 
 def train(spark: SparkSession, data_dir: str, out_dir: str, model_id: int = 0) -> None:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from failcast import schemas
@@ -10,7 +9,7 @@ from failcast.operators import features
 from failcast.operators.scoring import with_prediction
 from failcast.plans.scoring import DEFAULT_MODEL, saved_model
 from failcast.sources import workbooks as wb
-from failcast.sources.tables import read_table
+from failcast.sources.tables import materialise, read_table
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +32,12 @@ def workbook_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_ingested(rows: DataFrame, model) -> DataFrame:
-    """Features per file (each path one series by row number) and the model's prediction."""
+    """Features per file (each path one series by row number) and the model's prediction.
+
+    A file is read by one task, so its series is short enough for plain windows.
+    """
     feats = features.build_features(rows, ["path"], "row_number", thresholds=model.thresholds,
-                                    label=False)
+                                    label=False, width=None)
     scored = with_prediction(feats, model, keep_raw=True)
     return scored.select("path", "row_number", "unit_id", "cycle", *schemas.MODEL_INPUTS, "PRED")
 
@@ -43,14 +45,15 @@ def score_ingested(rows: DataFrame, model) -> DataFrame:
 def score_workbooks(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
     """Daily scoring straight from workbooks: features per file and the model's prediction."""
     model = saved_model(spark, data_dir, model_id)
-    return score_ingested(ingest_workbooks(spark, data_dir), model)
+    return score_ingested(materialise(ingest_workbooks(spark, data_dir), "ingested"), model)
+
 
+def run_workbook_ingest(spark: SparkSession, data_dir: str, out_dir: str, folder: str | None = None) -> None:
+    """Batch job: decode all workbooks once, write the rows and the quarantine list.
 
-def run_workbook_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Batch job: decode all workbooks once, write the rows and the quarantine list."""
-    parsed = wb.parse_workbooks(_files(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        wb.ingested_rows(parsed).write.mode("overwrite").parquet(f"{out_dir}/ingested")
-        wb.quarantined(parsed).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    finally:
-        parsed.unpersist()
+    The files are those of the ``workbooks`` table, or the ``.xlsx`` files below ``folder``.
+    """
+    files = wb.workbook_folder(spark, folder) if folder else _files(spark, data_dir)
+    parsed = materialise(wb.parse_workbooks(files), "parsed-workbooks")
+    wb.ingested_rows(parsed).write.mode("overwrite").parquet(f"{out_dir}/ingested")
+    wb.quarantined(parsed).write.mode("overwrite").parquet(f"{out_dir}/quarantine")

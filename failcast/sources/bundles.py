@@ -95,6 +95,23 @@ def load_model(terms: DataFrame, model_id: int, medians: DataFrame | None = None
     return model
 
 
+def complete_models(terms: DataFrame) -> list[ScoringModel]:
+    """The models that can score: every term is there and has its values, and no scale is 0.
+
+    A model is a few rows, and their ids are collected.
+    """
+    models = []
+    for row in terms.select("model_id").distinct().orderBy("model_id").collect():
+        try:
+            model = load_model(terms, row["model_id"])
+        except InvalidModel:
+            continue
+        values = [*model.centers, *model.scales, *model.weights, model.intercept, *model.thresholds.values()]
+        if None not in values and 0 not in model.scales:
+            models.append(model)
+    return models
+
+
 def save_bundles(terms: DataFrame, medians: DataFrame, root: str) -> list[str]:
     """Write one bundle folder per model id under ``root``; returns their locations.
 

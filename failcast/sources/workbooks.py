@@ -6,20 +6,23 @@ are decoded inside ``mapInArrow`` tasks with the standard library's
 ``zipfile`` and ``xml.etree``.  Only the first sheet counts.  A file is
 ingested when it opens and its first row is exactly the expected header;
 otherwise it is quarantined with the reason ``unreadable`` or
-``unexpected_header``.  Each file is handled by one task, files are spread over
+``unexpected_header``.  A cell that cannot be read, such as a number that is none
+or one too large for its column, makes its file ``unreadable``.  A file with a
+header and no further row is ingested and gives no rows.  Each file is handled by one task, files are spread over
 tasks by a hash of their path, and nothing is collected to the driver.
 """
 
 from __future__ import annotations
 
 import io
+import math
 import re
 import zipfile
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from failcast import schemas
@@ -33,7 +36,7 @@ _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 # Output columns of an ingested row, in header order (after path/unit/row number).
 _FIELDS = ["cycle", "preset_1", "preset_2", "temp_c", "pressure_kpa", "vib_x", "vib_y",
            "vib_z", "freq_hz", "rpm", "fail", "note"]
-_INTS = {"cycle", "preset_1", "preset_2", "rpm"}
+_INTS = {"cycle": 64, "preset_1": 32, "preset_2": 32, "rpm": 32}  # and their bits
 _FLOATS = {"temp_c", "pressure_kpa", "vib_x", "vib_y", "vib_z", "freq_hz"}
 
 
@@ -89,6 +92,8 @@ def _cell(c: ET.Element, shared: list[str]):
         return "str", shared[int(v.text)]
     if t in ("str", "e"):
         return "str", v.text
+    if not math.isfinite(float(v.text)):
+        raise ValueError(f"cell {c.get('r')} is not a number")
     return "num", v.text
 
 
@@ -98,11 +103,14 @@ def read_first_sheet(content: bytes) -> list[tuple[int, dict[int, tuple]]]:
         z = zipfile.ZipFile(io.BytesIO(content))
         sheet = _first_sheet_path(z)
         shared = _shared_strings(z)
-        root = ET.fromstring(z.read(sheet))
+        return _rows_of(ET.fromstring(z.read(sheet)), shared)
     except Unreadable:
         raise
-    except Exception as exc:  # truncated archive, bad XML, missing member
+    except Exception as exc:  # truncated archive, bad XML, missing member, malformed cell
         raise Unreadable(str(exc)) from exc
+
+
+def _rows_of(root: ET.Element, shared: list[str]) -> list[tuple[int, dict[int, tuple]]]:
     data = root.find("m:sheetData", _NS)
     rows = []
     if data is None:
@@ -118,13 +126,16 @@ def read_first_sheet(content: bytes) -> list[tuple[int, dict[int, tuple]]]:
     return rows
 
 
-def _num(kind, value, integral: bool):
+def _num(kind, value, bits: int | None = None):
+    """A number cell as a double, or as an integer of ``bits`` bits (None if it has a fraction)."""
     if kind != "num":
         return None
     x = float(value)
-    if integral:
-        return int(x) if x == int(x) else None
-    return x
+    if bits is None:
+        return x
+    if abs(x) >= 1 << bits - 1:
+        raise Unreadable(f"{value} needs more than {bits} bits")
+    return int(x) if x == int(x) else None
 
 
 def _typed_row(cells: dict[int, tuple]) -> dict:
@@ -132,9 +143,9 @@ def _typed_row(cells: dict[int, tuple]) -> dict:
     for idx, name in enumerate(_FIELDS):
         kind, value = cells.get(idx, (None, None))
         if name in _INTS:
-            out[name] = _num(kind, value, True)
+            out[name] = _num(kind, value, _INTS[name])
         elif name in _FLOATS:
-            out[name] = _num(kind, value, False)
+            out[name] = _num(kind, value)
         elif name == "fail":
             out[name] = value if kind == "bool" else None
         else:
@@ -155,16 +166,11 @@ def decode(path: str, content: bytes) -> tuple[str | None, list[dict]]:
     """``(reason, rows)``: reason is None for an ingested file, else why it was set aside."""
     try:
         rows = read_first_sheet(content)
+        if _header(rows) != schemas.WORKBOOK_HEADER:
+            return "unexpected_header", []
+        return None, [{**_typed_row(cells), "row_number": rnum - 1} for rnum, cells in rows[1:]]
     except Unreadable:
         return "unreadable", []
-    if _header(rows) != schemas.WORKBOOK_HEADER:
-        return "unexpected_header", []
-    out = []
-    for rnum, cells in rows[1:]:
-        rec = _typed_row(cells)
-        rec["row_number"] = rnum - 1
-        out.append(rec)
-    return None, out
 
 
 _PARSED = ("path string, length bigint, reason string, row_number int, cycle bigint, "
@@ -182,17 +188,14 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         paths = batch.column("path").to_pylist()
         lengths = batch.column("length").to_pylist()
-        contents = batch.column("content").to_pylist()
-        recs = []
-        for path, length, content in zip(paths, lengths, contents):
-            reason, rows = decode(path, content or b"")
+        for path, length, content in zip(paths, lengths, batch.column("content")):
+            reason, rows = decode(path, content.as_py() or b"")
             if reason is not None:
-                recs.append({"path": path, "length": length, "reason": reason})
+                rows = [{}]
             for r in rows:
-                r.update(path=path, length=length, reason=None)
-                recs.append(r)
-        if recs:
-            yield pa.RecordBatch.from_pylist(recs, schema=_PARSED_ARROW)
+                r.update(path=path, length=length, reason=reason)
+            if rows:
+                yield pa.RecordBatch.from_pylist(rows, schema=_PARSED_ARROW)
 
 
 def parse_workbooks(files: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -200,11 +203,23 @@ def parse_workbooks(files: DataFrame, partitions: int | None = None) -> DataFram
 
     One row per data row of an ingested file (``reason`` NULL) and one row per
     set-aside file (``reason`` set, values NULL).  Files are hash-partitioned by
-    path first, so decoding runs in parallel however the table was stored.
+    path first, so decoding runs in parallel however the table was stored; unless
+    ``partitions`` is given, their number follows the session's shuffle settings
+    and the bytes of the files.
     """
-    n = partitions or files.sparkSession.sparkContext.defaultParallelism
-    spread = files.select("path", "length", "content").repartition(n, "path")
-    return spread.mapInArrow(_parse_batches, _PARSED)
+    return _spread(files.select("path", "length", "content"), partitions).mapInArrow(_parse_batches, _PARSED)
+
+
+def _spread(files: DataFrame, partitions: int | None) -> DataFrame:
+    return files.repartition(partitions, "path") if partitions else files.repartition("path")
+
+
+def workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``.xlsx`` files below ``folder`` as a table like ``workbooks``, with paths relative to it."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.xlsx").load(folder))
+    return files.select(relative_to(folder).alias("path"), F.col("modificationTime").alias("modified_at"),
+                        "length", "content")
 
 
 def ingested_rows(parsed: DataFrame) -> DataFrame:
@@ -262,9 +277,7 @@ def _header_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def infer_schema(files: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per header text of the first rows: files holding it and the inferred type."""
-    n = partitions or files.sparkSession.sparkContext.defaultParallelism
-    stats = files.select("path", "content").repartition(n, "path").mapInArrow(_header_batches,
-                                                                             _HEADER_STATS)
+    stats = _spread(files.select("path", "content"), partitions).mapInArrow(_header_batches, _HEADER_STATS)
     agg = stats.groupBy("header").agg(
         F.count_distinct("path").alias("n_files"),
         *[F.sum(c).alias(c) for c in ("n_bool", "n_whole", "n_frac", "n_str")])

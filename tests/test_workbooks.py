@@ -71,6 +71,31 @@ def test_quarantine_reasons():
     assert wb.decode("p", second_sheet)[0] is None
 
 
+@pytest.mark.parametrize("cell", ['<c r="A2"><v>12x</v></c>', '<c r="A2" t="s"><v>7</v></c>', '<c r="A2"><v>nan</v></c>',
+                                  '<c r="B2"><v>3000000000</v></c>'])
+def test_malformed_cell_sets_the_file_aside(cell):
+    # The cells are damaged on purpose.
+    book = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(make_xlsx([("readings", [schemas.WORKBOOK_HEADER])]))) as good, \
+            zipfile.ZipFile(book, "w") as bad:
+        for name in good.namelist():
+            text = good.read(name).decode()
+            bad.writestr(name, text.replace("</sheetData>", f'<row r="2">{cell}</row></sheetData>'))
+    assert wb.decode("p", book.getvalue()) == ("unreadable", [])
+
+
+def test_header_alone_is_ingested_without_rows():
+    assert wb.decode("p", make_xlsx([("readings", [schemas.WORKBOOK_HEADER])])) == (None, [])
+
+
+def test_folder_of_files(spark, tmp_path):
+    file = tmp_path / "input" / "equipment" / "42" / "day.xlsx"
+    file.parent.mkdir(parents=True)
+    file.write_bytes(make_xlsx([("readings", [schemas.WORKBOOK_HEADER, *DATA])]))
+    rows = wb.ingested_rows(wb.parse_workbooks(wb.workbook_folder(spark, str(tmp_path)))).collect()
+    assert [(r["path"], r["unit_id"]) for r in rows] == [("input/equipment/42/day.xlsx", 42)] * 2
+
+
 def test_parse_and_infer_on_spark(spark):
     files = [("input/equipment/42/a.xlsx", make_xlsx([("readings", [schemas.WORKBOOK_HEADER, *DATA])])),
              ("input/equipment/43/b.xlsx", b"not a zip"),
