@@ -16,6 +16,10 @@ from array import array
 from collections.abc import Callable
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 # A word's trailing punctuation is a piece of its own; the apostrophe may start a contraction.
 TRAILING = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
@@ -55,10 +59,10 @@ class WordEncoder:
         for memory in (self.words, self.pieces):
             if len(memory) > self.most:
                 memory.clear()
-        split = [text.split(" ") for text in texts]
+        if not self.space:
+            return self._gather(texts)
         once: dict[str, bytes] = {}
-        if self.space:
-            split = self._keep_white_space(texts, split)
+        split = self._keep_white_space(texts, [text.split(" ") for text in texts])
         new = {w for words in split for w in words[1:] if w not in self.words}
         self._learn(new, {words[0] for words in split}, once)
         known, pieces = self.words, self.pieces
@@ -67,6 +71,23 @@ class WordEncoder:
         return [pieces[words[0]] + b"".join([once[w] if w in once else known[w] for w in words[1:]])
                 for words in split]
 
+    def _gather(self, texts: list[str]) -> list[bytes]:
+        """Ids of texts whose white space is dropped: all words alike, looked up by number."""
+        split = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        words = split.values.dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        self._learn({w for w in distinct if w not in self.words}, set(), {})
+        data = [self.words[w] for w in distinct]
+        sizes = np.array([len(x) // 4 for x in data], np.int64)
+        starts = np.cumsum(sizes) - sizes
+        index = words.indices.to_numpy()
+        counts = sizes[index]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        places = np.repeat(starts[index] - ends[:-1], counts) + np.arange(ends[-1])
+        ids = np.frombuffer(b"".join(data), np.uint32)[places]
+        at = ends[split.offsets.to_numpy()]
+        return [ids[a:b].tobytes() for a, b in zip(at, at[1:])]
+
     def _keep_white_space(self, texts: list[str], split: list[list[str]]) -> list[list[str]]:
         """Split again, at lone spaces only, the texts where other white space meets a space."""
         unknown = {w for words in split for w in words if w not in self.words}
@@ -106,15 +127,33 @@ def library_encoder(definition: str, space: str) -> WordEncoder:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
+    parsed = json.loads(definition)
+    suffix = parsed["model"].get("end_of_word_suffix")
+    last = np.zeros(tokenizer.get_vocab_size(), bool)
+    if suffix:
+        last[[i for token, i in tokenizer.get_vocab(with_added_tokens=False).items() if token.endswith(suffix)]] = True
+
+    def one_by_one(pieces: list[str]) -> list[bytes]:
+        found = tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        return [array("I", e.ids).tobytes() for e in found]
+
+    def joined(words: list[str]) -> list[bytes]:
+        """Words encoded as one text, which takes half the time; the ids tell where each word ends."""
+        ids = np.array(tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
+        ends = np.flatnonzero(last[ids]) + 1
+        if len(ends) != len(words):  # lower case can split a word in two
+            return one_by_one(words)
+        return [ids[a:b].tobytes() for a, b in zip([0, *ends], ends)]
 
     def encode(pieces: list[str]) -> list[bytes]:
-        out = []
-        for lo in range(0, len(pieces), 10_000):
-            found = tokenizer.encode_batch_fast(pieces[lo:lo + 10_000], add_special_tokens=False)
-            out += [array("I", e.ids).tobytes() for e in found]
-        return out
-
-    normal = json.loads(definition)["normalizer"] or {}
+        words = [p for p in pieces if suffix and p.isalpha()]
+        found = {}
+        for some, way in ((words, joined), ([p for p in pieces if not (suffix and p.isalpha())], one_by_one)):
+            for lo in range(0, len(some), 1000):
+                found.update(zip(some[lo:lo + 1000], way(some[lo:lo + 1000])))
+        return [found[p] for p in pieces]
+
+    normal = parsed["normalizer"] or {}
     return WordEncoder(encode, space, "Lowercase" in {x["type"] for x in normal.get("normalizers", [normal]) if x})
 
 
