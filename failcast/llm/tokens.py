@@ -22,6 +22,8 @@ import pyarrow.compute as pc
 
 # A word's trailing punctuation is a piece of its own; the apostrophe may start a contraction.
 TRAILING = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+# A letter and what closes its word, without the characters of special tokens.
+CLOSING = r"(\pL)([!-&(-/:;=?@\[-`{}~]+)( |$)"
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 LAST_LATIN = "ɏ"
 
@@ -72,11 +74,19 @@ class WordEncoder:
                 for words in split]
 
     def _gather(self, texts: list[str]) -> list[bytes]:
-        """Ids of texts whose white space is dropped: all words alike, looked up by number."""
-        split = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        """Ids of texts whose white space is dropped: all words alike, looked up by number.
+
+        Lower case and a space before closing punctuation change no id here, and leave
+        fewer distinct words.
+        """
+        text = pa.array(texts, pa.large_string())
+        if self.lower:  # special tokens keep their case
+            text = pc.if_else(pc.match_substring(text, "<|"), text, pc.ascii_lower(text))
+        split = pc.split_pattern(pc.replace_substring_regex(text, CLOSING, r"\1 \2\3"), " ")
         words = split.values.dictionary_encode()
         distinct = words.dictionary.to_pylist()
-        self._learn({w for w in distinct if w not in self.words}, set(), {})
+        new = [w for w in distinct if w not in self.words]
+        self.words.update(zip(new, self.encode(new)))
         data = [self.words[w] for w in distinct]
         sizes = np.array([len(x) // 4 for x in data], np.int64)
         starts = np.cumsum(sizes) - sizes
@@ -106,17 +116,14 @@ class WordEncoder:
         for w in words:
             core = w.rstrip(TRAILING)
             if len(core) < len(w) and core.isalpha() and core[-1] <= LAST_LATIN:
-                end = w[len(core):]
-                parts[w] = (self.space + (core.lower() if self.lower and core.isascii() else core), end)
-            elif self.lower and w.isascii() and "<|" not in w:  # special tokens keep their case
-                parts[w] = (self.space + w.lower(),)
+                parts[w] = (self.space + core, w[len(core):])
             else:
                 parts[w] = (self.space + w,)
         new = [p for p in {*first, *(p for x in parts.values() for p in x)} if p not in self.pieces]
         self.pieces.update(zip(new, self.encode(new)))
         for w, x in parts.items():
             # White space at the end of a text is split differently from the same within it.
-            known = once if self.space and self._touches_space(w) else self.words
+            known = once if self._touches_space(w) else self.words
             known[w] = b"".join([self.pieces[p] for p in x])
 
 
