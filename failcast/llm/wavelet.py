@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from failcast.llm.tables import read_columns, slices, texts_of
 from failcast.llm.tokens import library_encoder, tokenizer_file
+from failcast.operators.joins import join_small
 from failcast.session import scratch_dir
 
 BLOCK = 512  # bits between two stored counts
@@ -189,7 +190,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     base = files.select("shard", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("base"))
     docs = files.select("shard", "n_tokens", "doc_ids", "doc_ends", "planes", "ones").mapInArrow(unpack, TOKEN_SCHEMA)
-    return docs.join(base, "shard").select("doc_id", (F.col("start") + F.col("base")).alias("start"), "n_tokens", "ids")
+    placed = join_small(docs, base, ["shard"], rows=files.count())  # ids stay where they were read
+    return placed.select("doc_id", (F.col("start") + F.col("base")).alias("start"), "n_tokens", "ids")
 
 
 def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
