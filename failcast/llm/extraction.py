@@ -24,11 +24,25 @@ INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins
 # Elements that never hold the text of an article.
 LEFT_OUT = set("script style noscript template head nav header footer aside form button select option textarea iframe "
                "object svg canvas audio video dialog menu figure".split())
-# Words in a class or id that mark the same.
-MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|overlay|nav\w*|"
-    r"menu|breadcrumbs?|sidebar|side|widget|footer|header|masthead|comments?|replies|disqus|share|sharing|social|related|"
-    r"recommended|newsletter|subscribe|signup|login|hidden)(?:$|[\s_-])", re.IGNORECASE)
+# Class names, ids and roles that mark the same: one of these words, alone or with the words that usually stand beside it.
+# Others that merely contain one ("has-sidebar", "header-fixed", "entry-header") say nothing of what the element holds.
+REPLIES = r"comments?|replies|disqus"
+WORDS = (r"ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|overlay|nav|navbar|navigation|menu|"
+         r"breadcrumbs?|sidebar|side|widget|footer|masthead|share|sharing|social|related|recommended|newsletter|subscribe|signup|login")
+BEFORE = r"site|global|top|bottom|left|right|main|primary|secondary|mobile|page|post|entry|article|blog|google|wp-block"
+AFTER = (r"areas?|bar|block|body|box|buttons?|container|content|form|icons?|inner|items?|left|links?|list|main|media|outer|posts?|"
+         r"articles?|stories|primary|right|secondary|sections?|slot|thread|top|bottom|unit|wrap|wrapper|\d+")
+
+
+def _marks(words: str) -> re.Pattern[str]:
+    return re.compile(rf"(?<!\S)(?:(?:{BEFORE})[_-])?(?:{words})(?:[_-](?:{WORDS}|{REPLIES}|{AFTER}))*(?!\S)", re.IGNORECASE)
+
+
+MARKED, MARKED_REPLIES = _marks(WORDS), _marks(REPLIES)
+MARKED_ALONE = re.compile(r"(?<!\S)(?:hidden|(?:(?:site|global|top)[_-])?header)(?!\S)", re.IGNORECASE)
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+# A marked element with more than this share of the text is the page's own; replies are often longer than what they reply to.
+MOST, MOST_REPLIES = 0.5, 0.9
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 HOLDERS = {"ul", "ol", "dl", "table"}  # a list or table within an item keeps the item open
 PARAGRAPH_SHARE, LINKED_MOST = 0.2, 0.5
@@ -43,6 +57,8 @@ class Element:
     chars: int = 0
     linked: int = 0
     order: int = 0
+    most: float = 0.0  # of a marked element: the share of the text from which on it is kept
+    held: float = 0.0  # points of all text within
 
     def around(self) -> Iterator[Element]:
         at: Element | None = self
@@ -84,7 +100,7 @@ class PageTree(HTMLParser):
         self.block = None
         if tag in VOID:
             return
-        self._close(("p", "h1", "h2", "h3", "h4", "h5", "h6") if tag != "p" else ("p",))
+        self._close(("p", *HEADINGS) if tag != "p" else ("p",))
         if tag in CLOSED_BY:
             for x in self.at.around():
                 if x.tag in HOLDERS:
@@ -92,11 +108,15 @@ class PageTree(HTMLParser):
                 if x.tag in CLOSED_BY[tag]:
                     self.at = x.parent
                     break
+        hidden = tag not in ("html", "body", "article", "main") and any(k == "hidden" for k, _ in attrs)
+        self.at = Element(tag, self.at, self.at.left_out or tag in LEFT_OUT or hidden, order=len(self.elements))
         marks = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        hidden = any(k == "hidden" for k, _ in attrs)
-        left_out = self.at.left_out or tag in LEFT_OUT or tag not in ("html", "body", "article", "main") and (
-            hidden or bool(marks and MARKS.search(marks)))
-        self.at = Element(tag, self.at, left_out, order=len(self.elements))
+        # The id of a heading repeats its words.
+        if marks and tag not in ("html", "body", "article", "main", *HEADINGS):
+            if MARKED_REPLIES.search(marks):
+                self.at.most = MOST_REPLIES
+            elif MARKED.search(marks) or MARKED_ALONE.search(marks):
+                self.at.most = MOST
         self.elements.append(self.at)
 
     def _close(self, tags: tuple[str, ...]) -> None:
@@ -128,20 +148,43 @@ class PageTree(HTMLParser):
             self.block.linked += len(data.strip())
 
 
+def points_of(text: str) -> float:
+    return 1 + text.count(",") + min(len(text) / 100, 3)
+
+
+def leave_out_marked(page: PageTree, texts: list[tuple[Block, str]]) -> None:
+    """Leave out the marked elements, except those that hold the page's article or most of its text."""
+    if not any(x.most for x in page.elements):
+        return
+    for block, text in texts:
+        block.element.held += points_of(text) * (1 - min(block.linked / len(text), 1))
+    for x in reversed(page.elements[1:]):
+        x.parent.held += x.held
+    articles = [x for x in page.elements if x.tag in ("article", "main") and x.held
+                and all(y.most != MOST_REPLIES for y in x.around())]
+    article = max(articles, key=lambda x: (x.held, -x.order), default=page.root)
+    holders = set(article.around())
+    for x in page.elements[1:]:
+        own = x in holders or article in x.around() and x.held > x.most * article.held
+        x.left_out = x.left_out or x.parent.left_out or x.most > 0 and not own
+
+
 def main_text(html: str) -> str:
     """The article of a page: its blocks of text in order, with an empty line between two."""
     page = PageTree()
     page.feed(html)
     page.close()
     texts = [(b, text) for b in page.blocks if (text := " ".join("".join(b.parts).split()))]
+    leave_out_marked(page, texts)
+    texts = [(b, text) for b, text in texts if not b.element.left_out]
     for block, text in texts:
         around = list(block.element.around())
         for x in around:
             x.chars += len(text)
             x.linked += min(block.linked, len(text))
-        if around[0].tag in ("p", "pre", "blockquote", "h1", "h2", "h3", "h4", "h5", "h6"):
+        if around[0].tag in ("p", "pre", "blockquote", *HEADINGS):
             around = around[1:]
-        points = 1 + text.count(",") + min(len(text) / 100, 3)
+        points = points_of(text)
         for depth, x in enumerate(around):
             x.points += points / (depth + 1 if depth < 2 else 3 * depth)
     # Of equals, the outermost.

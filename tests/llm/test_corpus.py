@@ -105,6 +105,23 @@ def test_main_text(spark):
     assert rows == {1: (want, len(want)), 2: ("", 0), 3: ("", 0), 4: ("", 0)}
 
 
+PROSE = "A long sentence, with commas, tells what happened and why it matters to all of us."
+
+
+@pytest.mark.parametrize("mark", ["site has-sidebar", "overflow-hidden", "header-fixed", "sidebar", "comments"])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_a_class_around_the_page_keeps_its_article(mark, tag):
+    html = (f"<body><div class='{mark}'><div class=site-header><p>Site</p></div><{tag}><div class=entry-header><h1>Title</h1></div>"
+            f"<p>{PROSE}</p><h2 id=related class=section-header>Part</h2><p>{PROSE}</p><div class=ad-slot>Buy</div></{tag}></div>")
+    assert extraction.main_text(html) == f"Title\n\n{PROSE}\n\nPart\n\n{PROSE}"
+
+
+def test_replies_longer_than_the_article_are_left_out():
+    replies = f"<div id=comments><article class=comment-body><p>{PROSE * 5}</p></article></div>"
+    for tag in ("article", "div"):
+        assert extraction.main_text(f"<main><{tag}><p>{PROSE}</p><p>{PROSE}</p></{tag}>{replies}</main>") == f"{PROSE}\n\n{PROSE}"
+
+
 def test_shards(spark, tmp_path):
     sizes = random.Random(5)
     texts = [None, ""] + ["é" * sizes.randrange(200) for _ in range(3000)]
