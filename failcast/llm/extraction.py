@@ -2,8 +2,9 @@
 
 Every paragraph gives points for its length and its commas to the elements
 around it: all to the nearest, half to the next, then ever less.  The points of
-an element count less the more of its text is links.  The best element and
-those beside it that score well hold the article.
+an element count less the more of its text is links.  The best element leads to
+the article: the <article> or <main> around it with what scores well beside it,
+or else all headings and texts around it that are not mostly links.
 """
 
 from __future__ import annotations
@@ -41,6 +42,7 @@ def _marks(words: str) -> re.Pattern[str]:
 MARKED, MARKED_REPLIES = _marks(WORDS), _marks(REPLIES)
 MARKED_ALONE = re.compile(r"(?<!\S)(?:hidden|(?:(?:site|global|top)[_-])?header)(?!\S)", re.IGNORECASE)
 HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+PROSE = (*HEADINGS, "p", "pre", "blockquote")
 # A marked element with more than this share of the text is the page's own; replies are often longer than what they reply to.
 MOST, MOST_REPLIES = 0.5, 0.9
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -182,20 +184,46 @@ def main_text(html: str) -> str:
         for x in around:
             x.chars += len(text)
             x.linked += min(block.linked, len(text))
-        if around[0].tag in ("p", "pre", "blockquote", *HEADINGS):
+        if around[0].tag in PROSE:
             around = around[1:]
         points = points_of(text)
         for depth, x in enumerate(around):
             x.points += points / (depth + 1 if depth < 2 else 3 * depth)
     # Of equals, the outermost.
     best = max(page.elements, key=lambda x: (x.score(), -x.order))
-    best = next((x for x in best.around() if x.tag in ("article", "main")), best)
-    least = PARAGRAPH_SHARE * best.score()
-    kept = {x for x in page.elements if x is best or x.parent is best.parent and best.parent and (
+    article = next((x for x in best.around() if x.tag in ("article", "main")), None)
+    if not article:
+        return "\n\n".join(whole_article(best, texts))
+    least = PARAGRAPH_SHARE * article.score()
+    kept = {x for x in page.elements if x is article or x.parent is article.parent and (
         x.score() >= least > 0 or x.tag == "p" and x.chars > 80 and x.linked < LINKED_MOST * x.chars)}
     return "\n\n".join(text for block, text in texts if not kept.isdisjoint(block.element.around()))
 
 
+def whole_article(best: Element, texts: list[tuple[Block, str]]) -> list[str]:
+    """The texts of the article around ``best`` on a page that does not mark its article.
+
+    The article reaches up to the lowest element with most of the page's points, and
+    further while there are headings, paragraphs or long texts beside it.  Of what
+    lies beside it, parts that are mostly links are left out.
+    """
+    points = [points_of(text) * (1 - min(block.linked / len(text), 1)) for block, text in texts]
+    around = [list(block.element.around()) for block, _ in texts]
+    core = next((x for x in best.around() if sum(n for n, up in zip(points, around) if x in up) > MOST * sum(points)), best)
+    above = {x: height for height, x in enumerate(core.around())}
+
+    def joins(up: list[Element]) -> tuple[int, bool]:
+        """How far above the core a text meets it, and whether it is no list of links."""
+        at = next(i for i, x in enumerate(up) if x in above)
+        beside = up[max(at - 1, 0)]
+        return above[up[at]], not above[up[at]] or up[0].tag in HEADINGS or beside.linked < LINKED_MOST * beside.chars
+
+    met = [joins(up) for up in around]
+    top = max((height for (height, fits), up, (_, text) in zip(met, around, texts)
+               if fits and (up[0].tag in PROSE or len(text) > 80)), default=0)
+    return [text for (height, fits), (_, text) in zip(met, texts) if fits and height <= top]
+
+
 def extract_text(pages: DataFrame) -> DataFrame:
     """The main text of each row of ``pages`` (page_id, url, html): page_id, url, text, n_chars.
 

@@ -122,6 +122,18 @@ def test_replies_longer_than_the_article_are_left_out():
         assert extraction.main_text(f"<main><{tag}><p>{PROSE}</p><p>{PROSE}</p></{tag}>{replies}</main>") == f"{PROSE}\n\n{PROSE}"
 
 
+@pytest.mark.parametrize("inner, want", [
+    (f"<div><h1>Title</h1><div>{PROSE * 9}</div></div>", ["Title", PROSE * 9]),
+    (f"<div><div><p>{PROSE * 9}</p></div><div><h2>Part</h2><p>{PROSE}</p></div><p>Short.</p></div>", [PROSE * 9, "Part", PROSE, "Short."]),
+    ("".join(f"<div><div><h2>{n}</h2><p>{PROSE * n}</p></div></div>" for n in (1, 9, 2)),
+     [x for n in (1, 9, 2) for x in (str(n), PROSE * n)]),
+])
+def test_unmarked_articles_stay_whole(inner, want):
+    links = "<div><p><a href=/a>Home</a></p><p><a href=/b>About us</a></p></div>"
+    html = f"<body><div>Logo</div>{links}<div><div>{inner}</div></div>{links}<div>Imprint</div></body>"
+    assert extraction.main_text(html) == "\n\n".join(want)
+
+
 def test_shards(spark, tmp_path):
     sizes = random.Random(5)
     texts = [None, ""] + ["é" * sizes.randrange(200) for _ in range(3000)]
