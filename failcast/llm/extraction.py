@@ -24,7 +24,7 @@ INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins
              "span strike strong sub sup time tt u var wbr img br".split())
 # Elements that never hold the text of an article.
 LEFT_OUT = set("script style noscript template head nav header footer aside form button select option textarea iframe "
-               "object svg canvas audio video dialog menu figure".split())
+               "object svg canvas audio video dialog menu".split())
 # Class names, ids and roles that mark the same: one of these words, alone or with the words that usually stand beside it.
 # Others that merely contain one ("has-sidebar", "header-fixed", "entry-header") say nothing of what the element holds.
 REPLIES = r"comments?|replies|disqus"

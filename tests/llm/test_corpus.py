@@ -134,6 +134,12 @@ def test_unmarked_articles_stay_whole(inner, want):
     assert extraction.main_text(html) == "\n\n".join(want)
 
 
+def test_figures_keep_their_tables_and_captions():
+    html = (f"<article><p>{PROSE}</p><figure class=wp-block-table><table><tr><td>Height<td>12 m</table><figcaption>Sizes</figcaption>"
+            f"</figure><p>{PROSE}</p></article>")
+    assert extraction.main_text(html) == "\n\n".join([PROSE, "Height", "12 m", "Sizes", PROSE])
+
+
 def test_shards(spark, tmp_path):
     sizes = random.Random(5)
     texts = [None, ""] + ["é" * sizes.randrange(200) for _ in range(3000)]
