@@ -5,6 +5,10 @@ names of persons get replacements drawn with a secret key.  A replacement keeps
 the format (grouping, length, letter case), the script, the gender of a first
 name and the validity of a card's check digit.
 
+Persons are found by a listed first name, a title or an introduction before a
+capitalised name.  Each part of a name has a replacement of its own, so where a
+document later says only the surname or the first name, the matching part stands.
+
 The same value gets the same replacement in every document, and two values
 never share one: the replacements of all distinct values are checked against
 each other and against all values found, and those that clash are drawn again.
@@ -12,6 +16,7 @@ each other and against all values found, and those that clash are drawn again.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import json
 import re
@@ -23,18 +28,12 @@ import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from failcast.llm.names import (FIRST_NAMES, GENDER, INNER_PARTICLES, INTRODUCTIONS, NO_SURNAMES, PARTICLES, TITLES,
+                                 TWO_SURNAMES)
 from failcast.llm.tables import materialise, read_columns, slices, texts_of
 
-# Frequent first names by script and gender.
-FIRST_NAMES = {
-    ("latin", "female"): "Anna Maria Emma Sophie Laura Julia Sarah Clara Elena Carmen Lucía Camille Chloé Hannah Emily Mary".split(),
-    ("latin", "male"): "Thomas Michael Daniel David Peter Paul Martin Lukas James John Robert Carlos Javier Pierre Antoine Hans".split(),
-    ("cyrillic", "female"): "Анна Мария Елена Ольга Наталья Татьяна Ирина Светлана".split(),
-    ("cyrillic", "male"): "Иван Александр Дмитрий Сергей Андрей Михаил Николай Владимир".split(),
-}
 SYLLABLES = {"latin": "ba be bo da de do ga ha ka la le li lo ma me mo na ne no ra re ri ro sa se so ta te ti to va vi".split(),
              "cyrillic": "ба бе бо да де до га ка ла ле ли ло ма ме мо на не но ра ре ри ро са се со та те ти то ва ви".split()}
-GENDER = {name: kind for kind, names in FIRST_NAMES.items() for name in names}
 
 # In order of precedence; a match of an earlier kind is not looked at again.
 NUMBERED = {
@@ -46,7 +45,12 @@ NUMBERED = {
              r"|(?<![\w+])\+[0-9]{8,14}(?![0-9])",
 }
 NUMBER_OR_ADDRESS = regex.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in NUMBERED.items()))
-PERSON = regex.compile(r"\b(?:" + "|".join(GENDER) + r") \p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?\b")
+# A capitalised word, such as McDonald, O'Brien or SCHMIDT; parts joined by hyphens are words of their own.
+CAPITALISED = r"\p{Lu}[\p{L}\p{M}]*+(?:['’]\p{L}[\p{L}\p{M}]++)?+"
+NAME_WORD = regex.compile(rf"(?<![\p{{L}}\p{{M}}\p{{N}}_]){CAPITALISED}")
+BEFORE_NAME = regex.compile(rf"(?<![\p{{L}}\p{{M}}\p{{N}}_'’]){CAPITALISED}(?=-\p{{Lu}}|\.?[ \xa0]\p{{L}})")
+INTRODUCTION = regex.compile(rf"\b{INTRODUCTIONS}(?=[ \xa0]\p{{Lu}})")
+NEXT_NAME = regex.compile(rf"\.?[ \xa0]((?:\p{{Lu}}\.[ \xa0-]?)*\p{{Lu}}\.(?=[ \xa0])|{CAPITALISED}(?:-{CAPITALISED})*|\p{{Ll}}+(?=[ \xa0]))")
 HINT = re.compile("[0-9@]")
 ALPHABETS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
              "абвгдежзиклмнопрстуфхцчшщэюя", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЩЭЮЯ"]
@@ -102,17 +106,97 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
         ends = [new[:-1] + d for d in "0123456789"]
         ends = [x for x in ends if check_digit_fits("".join(filter(str.isdigit, x))) == valid]
         return ends[draw.below(len(ends))]
-    first, last = value.split(" ", 1)
-    names, parts = FIRST_NAMES[GENDER[first]], SYLLABLES[GENDER[first][0]]
-    made = ["".join(parts[draw.below(len(parts))] for _ in range(4)).capitalize() for _ in last.split("-")]
-    return f"{names[draw.below(len(names))]} {'-'.join(made)}"
+    parts = SYLLABLES["cyrillic" if regex.search(r"\p{Cyrillic}", value) else "latin"]
+    return "".join(parts[draw.below(len(parts))] for _ in range(4 + attempt // 5))
+
+
+@functools.lru_cache(maxsize=8)
+def other_first_names(key: bytes) -> dict[str, str]:
+    """Another first name of the same script and gender for each; no two get the same."""
+    new = {}
+    for names in FIRST_NAMES.values():
+        dealt = sorted(names, key=lambda x: hashlib.blake2b(x.encode(), key=key).digest())
+        new |= zip(dealt, dealt[1:] + dealt[:1])
+    return new
+
+
+def first_name(word: str) -> str | None:
+    """The listed first name that ``word`` is, in whatever case."""
+    return word if word in GENDER else name if word.isupper() and (name := word.capitalize()) in GENDER else None
+
+
+def goes_on(text: str, at: int) -> bool:
+    """Whether another part of a name follows."""
+    m = NEXT_NAME.match(text, at)
+    return bool(m) and text[at] != "." and (m[1].lower() in PARTICLES or m[1][0].isupper() and m[1].lower() not in NO_SURNAMES)
+
+
+def full_name(text: str, at: int, first: bool, most: int) -> list[tuple[int, int, str]]:
+    """The parts of a name from ``at`` on, after a first name or not; ``most`` surnames at most."""
+    found, surnames, particle = [], 0, False
+    while surnames < most and (m := NEXT_NAME.match(text, at)):
+        word, start = m[1], m.start(1)
+        low = word.lower()
+        if text[at] == "." and (first or found):
+            break  # the sentence ends
+        if word.endswith("."):
+            if surnames:
+                break
+            found.append((start, m.end(), "initial"))
+        elif low in PARTICLES or particle and low in INNER_PARTICLES or surnames and low == "y":
+            particle = True
+        elif word in TITLES and not found:
+            pass
+        elif word[0].islower() or low in NO_SURNAMES:
+            break
+        else:
+            middle = not surnames and not particle and first_name(word.split("-")[0]) and goes_on(text, m.end())
+            found += [(*x.span(), "first name" if middle and first_name(x[0]) else "name")
+                      for x in NAME_WORD.finditer(text, start, m.end())]
+            surnames += not middle
+            particle = False
+        at = m.end()
+    return found if surnames else []
+
+
+def persons(text: str) -> list[tuple[int, int, str]]:
+    """The parts of names of persons in ``text``, also where only a part of a name found elsewhere in it stands."""
+    found, end = [], 0
+    for m in BEFORE_NAME.finditer(text):
+        if m.start() < end:
+            continue
+        if given := first_name(m[0]):
+            start, firsts = m.end(), [(*m.span(), "first name")]
+            while text[start:start + 1] == "-" and (more := NAME_WORD.match(text, start + 1)):  # Jean-Pierre
+                firsts.append((*more.span(), "first name" if first_name(more[0]) else "name"))
+                start = more.end()
+            name = full_name(text, start, True, 2 if given in TWO_SURNAMES else 1)
+            name = name and firsts + name
+        elif m[0] in TITLES:
+            name = full_name(text, m.end(), False, 2)
+        else:
+            continue
+        if name:
+            found += name
+            end = name[-1][1]
+    for m in INTRODUCTION.finditer(text):
+        found += full_name(text, m.end(), False, 2)
+    if not found:
+        return []
+    kinds = {text[a:b].lower(): kind for a, b, kind in sorted(found, key=lambda x: x[2], reverse=True) if kind != "initial" and b - a > 1}
+    for m in NAME_WORD.finditer(text):
+        word = m[0].lower()
+        if word not in kinds and word[-1] in "sауы":  # Schmidts Haus
+            word = word[:-1]
+        if word in kinds:
+            found.append((m.start(), m.start() + len(word), kinds[word]))
+    return found
 
 
 def personal_data(text: str) -> list[tuple[int, int, str]]:
     """Where personal data stands in ``text``: start, end and kind, in order and without overlaps.
 
-    Only lines with a digit or an ``@`` are searched for numbers and addresses, and
-    only texts with a listed first name for persons.
+    Only lines with a digit or an ``@`` are searched for numbers and addresses.
     """
     found, at = [], 0
     if HINT.search(text):
@@ -120,19 +204,36 @@ def personal_data(text: str) -> list[tuple[int, int, str]]:
             if HINT.search(line):
                 found += [(at + m.start(), at + m.end(), m.lastgroup) for m in NUMBER_OR_ADDRESS.finditer(line)]
             at += len(line)
-    if any(name in text for name in GENDER):
-        found = sorted(found + [(*m.span(), "person") for m in PERSON.finditer(text)])
-        found = [x for i, x in enumerate(found) if not i or x[0] >= found[i - 1][1]]
+    if names := persons(text):
+        apart, end = [], 0
+        for x in sorted([*found, *names], key=lambda x: (x[0], -x[1])):
+            if x[0] >= end:
+                apart.append(x)
+                end = x[1]
+        found = apart
     return found
 
 
+def value_of(kind: str, text: str) -> str:
+    """What the replacement of ``text`` depends on: names are the same in any case."""
+    return text.lower() if kind == "name" else text
+
+
+def in_case_of(old: str, new: str) -> str:
+    return new.upper() if old.isupper() and len(old) > 1 else new[:1].upper() + new[1:]
+
+
 def find_entities(docs: DataFrame) -> DataFrame:
-    """The distinct personal data of each row of ``docs`` (doc_id, text): doc_id, kind, value."""
+    """The distinct personal data of each row of ``docs`` (doc_id, text): doc_id, kind, value.
+
+    Listed first names and initials are not among them: their replacements follow from the key alone.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             rows = [(doc_id, *x) for doc_id, text in zip(part.column("doc_id").to_pylist(), texts_of(part, "text"))
-                    for x in {(kind, text[a:b]) for a, b, kind in personal_data(text)}]
+                    for x in {(kind, value_of(kind, text[a:b])) for a, b, kind in personal_data(text)
+                              if kind not in ("first name", "initial")}]
             columns = list(zip(*rows)) or [[], [], []]
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.string()))],
                                   names=["doc_id", "kind", "value"])
@@ -187,8 +288,16 @@ def replace_personal_data(docs: DataFrame, key: bytes | None = None) -> DataFram
 
     def replaced(text: str, known: dict[str, str]) -> str:
         parts, end = [], 0
-        for a, b, _ in personal_data(text):
-            parts += [text[end:a], known[text[a:b]]]
+        for a, b, kind in personal_data(text):
+            old = text[a:b]
+            if kind == "first name":
+                new = in_case_of(old, other_first_names(key)[first_name(old)])
+            elif kind == "initial":
+                new = Draws(key, kind, old).like(old)
+            else:
+                new = known[value_of(kind, old)]
+                new = in_case_of(old, new) if kind == "name" else new
+            parts += [text[end:a], new]
             end = b
         return "".join([*parts, text[end:]])
 

@@ -1,6 +1,7 @@
 """Quality, near duplicates, surrogates, pages, shards, search and language model on small made-up rows."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -85,6 +86,34 @@ def test_surrogates(spark):
     assert new[0].endswith(".com") and new[1].startswith("+1 (") and set(new[5]) <= set("0123456789abcdef")
 
 
+@pytest.mark.parametrize("text, names", [  # Invented persons.
+    ("Katharina Huber kam. Später sprach Huber, Katharina schwieg. Hubers Haus, das Huber baute.", "Katharina Huber"),
+    ("John McDonald met Sarah O'Brien. McDonald's car is old; O'Brien laughed.", "John McDonald Sarah O'Brien"),
+    ("We asked John Q. Kennedale. Then Kennedale left.", "John Kennedale"),
+    ("STEPHEN MILLER SIGNED. Mr. Miller agreed.", "STEPHEN MILLER Miller"),
+    ("Ursula von der Heide und Jean-Pierre Müller-Lüdenfeld. Die Heide, Müller.", "Ursula Heide Jean Pierre Müller Lüdenfeld"),
+    ("Gabriel García Marqueza escribió. García Marqueza vive.", "Gabriel García Marqueza"),
+    ("Frau Dr. Okonkwe und Prof. Chinue Achebo. Achebo sprach.", "Okonkwe Chinue Achebo"),
+    ("My name is Kwamo Nkrumeh. Nkrumeh it is.", "Kwamo Nkrumeh"),
+])
+def test_every_part_of_a_name_is_replaced(spark, text, names):
+    other = "Gestern gab Anna das Buch zurück. Peter und Paul. Mr President."
+    rows = {r.doc_id: r.text for r in surrogates.replace_personal_data(table(spark, [text, other]), b"key").collect()}
+    assert rows[1] == other
+    old, new = re.findall(r"[\w'’]+", text.replace("'s", " s")), re.findall(r"[\w'’]+", rows[0].replace("'s", " s"))
+    stems = {x.lower() for x in names.split()}
+    assert len(old) == len(new)
+    became = {}
+    for a, b in zip(old, new):
+        stem = a.lower() if a.lower() in stems else a.lower()[:-1] if a.lower()[:-1] in stems else None
+        if stem:
+            assert stem not in b.lower() and a.isupper() == b.isupper()
+            assert became.setdefault(stem, b.lower()) in (b.lower(), b.lower()[:-1])
+        else:
+            assert a == b or a == "Q"
+    assert set(became) == stems and len(set(became.values())) == len(stems)
+
+
 def test_surrogates_that_clash_are_drawn_again(spark):
     values = [("phone", f"{i:02d} 000 0000"[:11]) for i in range(50)] + [("ip", f"1.1.1.{i}") for i in range(1, 200)]
     rows = surrogates.assign_surrogates(spark.createDataFrame(values, "kind string, value string"), b"key").collect()
