@@ -35,14 +35,25 @@ from failcast.llm.tables import materialise, read_columns, slices, texts_of
 SYLLABLES = {"latin": "ba be bo da de do ga ha ka la le li lo ma me mo na ne no ra re ri ro sa se so ta te ti to va vi".split(),
              "cyrillic": "ба бе бо да де до га ка ла ле ли ло ма ме мо на не но ра ре ри ро са се со та те ти то ва ви".split()}
 
+# Phone numbers of 8 to 15 digits with a country or a leading 0, national forms without, and what follows a word for phone.
+PHONES = [
+    r"(?<![\w+])(?:\+|00[ ]?)(?:3[34](?:[ .-]?\(0\))?(?:[ ./-]?[0-9]){9}|1(?:[ ./-]?\(?[0-9]\)?){10})(?![0-9])",
+    r"(?<![\w+])(?:\+|00[ ]?(?=[1-9]))[0-9](?:[ ./-]{0,3}\(?[0-9]\)?){7,14}(?![0-9])",
+    r"(?<![\w+])(?<![0-9][.,/:-])0[1-9](?:(?P<between>[ .-]?)[0-9]{2})(?:(?P=between)[0-9]{2}){3}(?![0-9])",  # 06 12 34 56 78
+    r"(?<![\w+])(?<![0-9][.,/:-])(?=(?:[^0-9\n]{0,3}[0-9]){8})(?:\(0[1-9][0-9]{1,4}\)|0[1-9][0-9]{1,4})[ ./-]{1,3}[0-9]{2,8}"
+    r"(?:[ /-][0-9]{1,4}){0,4}(?![0-9])",  # 030 12 34 56-78
+    r"(?<![\w+])(?<![0-9][.,/:-])01[5-7][0-9]{8,9}(?![0-9])",
+    r"(?<![\w+])(?<![0-9][.,/:-])(?:[6-9][0-9]{2}(?:[ .-][0-9]{2}){3}|[89][0-9][ .-][0-9]{3}(?:[ .-][0-9]{2}){2})(?![0-9])",  # 612 34 56 78
+    r"(?<![\w+])(?:\([0-9]{2,4}\)[ .-]?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9-])",
+    r"(?=[0-9]{7,15}(?![0-9]))(?<=\b(?i:tel|tél|telf|tfno|phone|call|mobile|fax|handy|telefon|téléphone|teléfono|móvil)[.:]{0,2}[ ]?)[0-9]+",
+]
 # In order of precedence; a match of an earlier kind is not looked at again.
 NUMBERED = {
     "email": r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)*\.\p{L}{2,}",
     "token": r"(?<![A-Za-z0-9])(?=[A-Za-z]*[0-9])(?=[0-9]*[A-Za-z])[A-Za-z0-9]{32,}(?![A-Za-z0-9])",
     "card": r"(?<![0-9.])[0-9](?:[ -]?[0-9]){12,18}(?![0-9.]*[0-9])",
     "ip": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?!\.?[0-9])",
-    "phone": r"(?<![\w+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9-])"
-             r"|(?<![\w+])\+[0-9]{8,14}(?![0-9])",
+    "phone": "|".join(PHONES),
 }
 NUMBER_OR_ADDRESS = regex.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in NUMBERED.items()))
 # A capitalised word, such as McDonald, O'Brien or SCHMIDT; parts joined by hyphens are words of their own.
@@ -98,7 +109,7 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
                 return "".join(sorted(digits)[draw.below(16)] for _ in value)
         return draw.like(value)
     if kind == "phone":
-        start = regex.match(r"\+\d{1,3}(?=[ .(-])|", value).end()  # the country stays
+        start = regex.match(r"(?:\+|00 ?)(?:1|3[34]|\d{1,3}(?=[ ./(-]))(?:[ .-]?\(0\))?|\(?0|", value).end()  # country and leading 0 stay
         return value[:start] + draw.like(value[start:])
     if kind == "card":
         new = draw.like(value)
@@ -193,6 +204,10 @@ def persons(text: str) -> list[tuple[int, int, str]]:
     return found
 
 
+def kind_of(match: regex.Match) -> str:
+    return next(kind for kind in NUMBERED if match[kind] is not None)
+
+
 def personal_data(text: str) -> list[tuple[int, int, str]]:
     """Where personal data stands in ``text``: start, end and kind, in order and without overlaps.
 
@@ -202,7 +217,7 @@ def personal_data(text: str) -> list[tuple[int, int, str]]:
     if HINT.search(text):
         for line in text.splitlines(keepends=True):
             if HINT.search(line):
-                found += [(at + m.start(), at + m.end(), m.lastgroup) for m in NUMBER_OR_ADDRESS.finditer(line)]
+                found += [(at + m.start(), at + m.end(), kind_of(m)) for m in NUMBER_OR_ADDRESS.finditer(line)]
             at += len(line)
     if names := persons(text):
         apart, end = [], 0

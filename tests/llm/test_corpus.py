@@ -86,6 +86,19 @@ def test_surrogates(spark):
     assert new[0].endswith(".com") and new[1].startswith("+1 (") and set(new[5]) <= set("0123456789abcdef")
 
 
+@pytest.mark.parametrize("number", [  # Invented numbers.
+    "06 12 34 56 78", "06.12.34.56.78", "0612345678", "+33 6 12 34 56 78", "+33 (0)6 12 34 56 78", "0033 6 12 34 56 78", "+33612345678",
+    "+34 612 34 56 78", "612 34 56 78", "612 345 678", "91 123 45 67", "+34 91 123 45 67",
+    "030 12345678", "0170 1234567", "(030) 1234-5678", "0201/123456", "+49 170 1234567", "+49 (0)30 12 34 56 78", "015112345678",
+    "+1 (212) 555-0123", "(212) 555-0123", "212-555-0123", "+1 212 555 0123", "020 7946 0958", "+44 20 7946 0958",
+])
+def test_phone_numbers_of_four_languages(number):
+    text = f"Am 01.02.2024 um 10.30, 05/06/2024: {number}, 2024 1.234.567 0.12 0.34 0.56 2024-01-02 12"
+    assert [text[a:b] for a, b, _ in surrogates.personal_data(text)] == [number]
+    new = surrogates.surrogate("phone", number, b"key")
+    assert new != number and re.sub("[0-9]", "0", new) == re.sub("[0-9]", "0", number)
+
+
 @pytest.mark.parametrize("text, names", [  # Invented persons.
     ("Katharina Huber kam. Später sprach Huber, Katharina schwieg. Hubers Haus, das Huber baute.", "Katharina Huber"),
     ("John McDonald met Sarah O'Brien. McDonald's car is old; O'Brien laughed.", "John McDonald Sarah O'Brien"),
