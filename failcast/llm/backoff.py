@@ -8,8 +8,8 @@ block, where each token is scored:
     S(w | context) = count(context w) / count(context)   if the n-gram occurs,
                      0.4 * S(w | shorter context)        otherwise.
 
-The documents fall into two halves, and each is scored by the counts of the
-other, so that no text vouches for itself.
+A document's own n-grams are taken off the counts when it is scored, so all other
+documents count and no text vouches for itself.
 """
 
 from __future__ import annotations
@@ -25,9 +25,9 @@ from failcast.llm.tables import materialise, read_columns, slices, texts_of
 from failcast.llm.tokens import byte_level_encoder, tokenizer_file
 
 BACKOFF = 0.4
-BLOCK_BYTES = 24 << 20  # of text in a block of documents, about
+BLOCK_BYTES = 24 << 20  # of text in two blocks of documents, about
 MIX = np.uint64(0x9E3779B97F4A7C15)
-BLOCK_SCHEMA = "block long, half int, doc_ids array<long>, ends array<long>, tokens binary"
+BLOCK_SCHEMA = "block long, doc_ids array<long>, ends array<long>, tokens binary"
 
 
 def ngrams(tokens: np.ndarray, ends: np.ndarray, order: int) -> np.ndarray:
@@ -46,36 +46,37 @@ def ngrams(tokens: np.ndarray, ends: np.ndarray, order: int) -> np.ndarray:
 
 
 def _blocks(docs: DataFrame, definition: str) -> DataFrame:
-    """Documents as token ids, gathered in blocks of one half each."""
+    """Documents as token ids, gathered in blocks."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = byte_level_encoder(definition)
         number = TaskContext.get().partitionId() << 32
         held: list[tuple[list, list, list]] = [([], [], []), ([], [], [])]
 
-        def block(half: int) -> pa.RecordBatch:
+        def blocks() -> Iterator[pa.RecordBatch]:
             nonlocal number
-            doc_ids, sizes, tokens = held[half]
-            held[half] = [], [], []
-            number += 1
-            row = (number, half, doc_ids, np.cumsum(sizes), np.concatenate(tokens).astype(np.uint16).tobytes())
-            types = (pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary())
-            return pa.record_batch([pa.array([x], t) for x, t in zip(row, types)],
-                                   names=["block", "half", "doc_ids", "ends", "tokens"])
+            for at, (doc_ids, sizes, tokens) in enumerate(held):
+                if doc_ids:
+                    held[at] = [], [], []
+                    number += 1
+                    row = (number, doc_ids, np.cumsum(sizes), np.concatenate(tokens).astype(np.uint16).tobytes())
+                    types = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary())
+                    yield pa.record_batch([pa.array([x], t) for x, t in zip(row, types)],
+                                          names=["block", "doc_ids", "ends", "tokens"])
 
         size = 0
         for part in slices(batches, "text"):
             texts = texts_of(part, "text")
             size += sum(map(len, texts))
-            for doc_id, ids in zip(part.column("doc_id").to_pylist(), encode(texts)):
-                half = held[(doc_id or 0) * int(MIX) >> 63 & 1]
-                half[0].append(doc_id)
-                half[1].append(len(ids) // 4)
-                half[2].append(np.frombuffer(ids, np.uint32))
+            for i, (doc_id, ids) in enumerate(zip(part.column("doc_id").to_pylist(), encode(texts))):
+                doc_ids, sizes, tokens = held[i % 2]
+                doc_ids.append(doc_id)
+                sizes.append(len(ids) // 4)
+                tokens.append(np.frombuffer(ids, np.uint32))
             if size > BLOCK_BYTES:
-                yield from (block(half) for half in (0, 1) if held[half][0])
+                yield from blocks()
                 size = 0
-        yield from (block(half) for half in (0, 1) if held[half][0])
+        yield from blocks()
 
     return materialise(docs.select("doc_id", "text").mapInArrow(gather, BLOCK_SCHEMA), "token-blocks")
 
@@ -89,16 +90,26 @@ def _distinct(row: dict, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return keys[first], np.diff(first, append=keys.size).astype(np.uint32), tokens
 
 
+def _repeats(values: np.ndarray) -> np.ndarray:
+    """How often each value occurs among all."""
+    order = np.argsort(values)
+    first = np.flatnonzero(np.diff(values[order], prepend=-1))
+    lengths = np.diff(first, append=len(values))
+    repeats = np.empty(len(values), np.int64)
+    repeats[order] = np.repeat(lengths, lengths)
+    return repeats
+
+
 def _owner(keys: np.ndarray, partitions: int) -> np.ndarray:
     return (keys * MIX >> np.uint64(33)) % np.uint64(partitions)
 
 
 def score_texts(docs: DataFrame, tokenizer: str, order: int = 3, partitions: int | None = None) -> DataFrame:
-    """Score each row of ``docs`` (doc_id, text) by the n-gram counts of the other half of the rows.
+    """Score each row of ``docs`` (doc_id, text) by the n-gram counts of all other rows.
 
     ``tokenizer`` is the path of a byte-level ``tokenizers`` file with fewer than 2**16
     ids; ``order`` is 3 at most.  Returns doc_id, n_tokens, log_score (sum of log10 S)
-    and perplexity.  A token that the other half lacks counts as seen once.  Null and
+    and perplexity.  A token that all others lack counts as seen once.  Null and
     empty texts have no tokens, a log_score of 0 and no perplexity.  Repeated rows are
     counted and scored as often as they occur; other columns are ignored.
     """
@@ -115,37 +126,25 @@ def score_texts(docs: DataFrame, tokenizer: str, order: int = 3, partitions: int
                 numbers, starts = np.unique(owner[by_owner], return_index=True)
                 yield pa.record_batch(
                     [pa.array(numbers.astype(np.int32)), pa.array([row["block"]] * len(numbers), pa.int64()),
-                     pa.array([row["half"]] * len(numbers), pa.int32()),
                      pa.array([x.tobytes() for x in np.split(keys[by_owner], starts[1:])][:len(numbers)], pa.binary()),
                      pa.array([x.tobytes() for x in np.split(counts[by_owner], starts[1:])][:len(numbers)], pa.binary())],
-                    names=["owner", "block", "half", "keys", "counts"])
+                    names=["owner", "block", "keys", "counts"])
 
     def answer(part: pa.Table) -> pa.Table:
         """Add up a partition of the count table and look up what every block has asked for."""
         asked = [np.frombuffer(x, np.uint64) for x in part["keys"].to_pylist()]
-        counts = [np.frombuffer(x, np.uint32) for x in part["counts"].to_pylist()]
-        halves = np.array(part["half"].to_pylist())
-        tables = []
-        for half in (0, 1):
-            own = np.flatnonzero(halves == half)
-            keys = np.concatenate([np.zeros(0, np.uint64), *(asked[i] for i in own)])
-            order_ = np.argsort(keys, kind="stable")
-            keys, n = keys[order_], np.concatenate([np.zeros(0, np.uint32), *(counts[i] for i in own)])[order_]
-            first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if keys.size else np.zeros(0, int)
-            tables.append((keys[first], np.add.reduceat(n, first, dtype=np.uint64) if keys.size else n))
-        found = []
-        for keys, half in zip(asked, halves):
-            known, n = tables[1 - half]
-            at = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
-            hit = known[at] == keys if len(known) else np.zeros(len(keys), bool)
-            found.append(np.where(hit, n[at] if len(known) else 0, 0).astype(np.uint32).tobytes())
+        keys = np.concatenate(asked)
+        by_key = np.argsort(keys, kind="stable")
+        keys, n = keys[by_key], np.concatenate([np.frombuffer(x, np.uint32) for x in part["counts"].to_pylist()])[by_key]
+        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        known, n = keys[first], np.add.reduceat(n, first, dtype=np.uint64).astype(np.uint32)
+        found = [n[np.searchsorted(known, x)].tobytes() for x in asked]
         return pa.table({"block": part["block"], "owner": part["owner"], "found": pa.array(found, pa.binary())})
 
-    counts = (blocks.mapInArrow(ask, "owner int, block long, half int, keys binary, counts binary")
+    counts = (blocks.mapInArrow(ask, "owner int, block long, keys binary, counts binary")
               .groupBy("owner").applyInArrow(answer, "block long, owner int, found binary"))
     sizes = materialise(counts, "ngram-counts")
-    totals = {r.half: r.n for r in blocks.selectExpr("half", "octet_length(tokens) / 2 AS n").groupBy("half").sum("n")
-              .toDF("half", "n").collect()}
+    total = blocks.selectExpr("coalesce(sum(octet_length(tokens) / 2), 0)").first()[0]
 
     def score(part: pa.Table, answers: pa.Table) -> pa.Table:
         rows = part.to_pylist()
@@ -153,28 +152,44 @@ def score_texts(docs: DataFrame, tokenizer: str, order: int = 3, partitions: int
             return pa.table({"doc_id": pa.array([], pa.int64()), "n_tokens": pa.array([], pa.int64()),
                              "log_score": pa.array([], pa.float64())})
         row = rows[0]
-        keys, _, tokens = _distinct(row, order)
+        keys, in_block, tokens = _distinct(row, order)
         ends = np.array(row["ends"])
-        found = np.empty(len(keys))
+        lengths = np.diff(ends, prepend=0)
+        found = np.empty(len(keys), np.uint32)
         by_owner = np.argsort(_owner(keys, partitions), kind="stable")
         parts = sorted(zip(answers["owner"].to_pylist(), answers["found"].to_pylist()))
         found[by_owner] = np.frombuffer(b"".join([x for _, x in parts]), np.uint32)
-
-        def count(n: int) -> np.ndarray:
-            own = ngrams(tokens, ends, n)
-            return np.where(own > 0, found[np.minimum(np.searchsorted(keys, own), len(keys) - 1)], 0)
-
-        shorter = count(1) if len(tokens) else np.zeros(0)
-        scores = np.maximum(shorter, 1) / max(totals.get(1 - row["half"], 0), 1)
-        for n in range(2, order + 1):
-            longer = count(n) if len(tokens) else shorter
-            context = np.concatenate([[0.0], shorter[:-1]]) if len(tokens) else shorter
-            scores = np.where(longer > 0, longer / np.maximum(context, 1), BACKOFF * scores)
-            shorter = longer
-        sums = np.concatenate([[0.0], np.cumsum(np.log10(scores))])
-        starts = np.concatenate([[0], ends[:-1]])
-        return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "n_tokens": ends - starts,
-                         "log_score": sums[ends] - sums[starts]})
+        del by_owner, parts
+
+        def log_scores(some: np.ndarray, upto: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+            """The scores of some documents, given their tokens, where each ends and how long it is."""
+            document = np.repeat(np.arange(len(sizes)), sizes)
+
+            def count(n: int) -> np.ndarray:
+                """How often the n-gram at each token occurs in all other documents."""
+                grams = ngrams(some, upto, n)
+                at = np.searchsorted(keys, grams)
+                own = np.ones(len(some), np.int64)
+                repeated = np.flatnonzero((grams > 0) & (in_block[at] > 1))
+                own[repeated] = _repeats(document[repeated] * len(keys) + at[repeated])
+                return np.where(grams > 0, found[at] - own, 0)
+
+            shorter = count(1)
+            scores = np.maximum(shorter, 1) / np.maximum(total - sizes, 1)[document]
+            for n in range(2, order + 1):
+                longer = count(n)
+                context = np.concatenate([[0], shorter[:-1]])
+                scores = np.where(longer > 0, longer / np.maximum(context, 1), BACKOFF * scores)
+                shorter = longer
+            sums = np.concatenate([[0.0], np.cumsum(np.log10(scores))])
+            return sums[upto] - sums[upto - sizes]
+
+        sums = np.zeros(len(ends))
+        for docs in np.split(np.arange(len(ends)), np.flatnonzero(np.diff(ends >> 19)) + 1):  # about 2**19 tokens at a time
+            start, end = ends[docs[0]] - lengths[docs[0]], ends[docs[-1]]
+            if start < end:
+                sums[docs] = log_scores(tokens[start:end], ends[docs] - start, lengths[docs])
+        return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "n_tokens": lengths, "log_score": sums})
 
     scored = (blocks.groupBy("block").cogroup(sizes.groupBy("block"))
               .applyInArrow(score, "doc_id long, n_tokens long, log_score double"))

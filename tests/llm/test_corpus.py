@@ -225,17 +225,16 @@ def test_backoff_scores_equal_the_definition(spark):
     from math import log10
 
     rng = random.Random(8)
-    texts = [None, "", *[" ".join(words(rng, rng.randrange(1, 30), 12)) for _ in range(40)]]
+    texts = [None, "", *[" ".join(words(rng, rng.randrange(1, 30), 12)) for _ in range(40)], *["only these have it"] * 6]
     path = str(tokenizer_file("byte_bpe_50k.json"))
     got = {r.doc_id: r for r in backoff.score_texts(table(spark, texts), path, partitions=7).collect()}
     from tokenizers import Tokenizer
 
     ids = [e.ids for e in Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)]
-    half = [i * int(backoff.MIX) >> 63 & 1 for i in range(len(texts))]
     for i, own in enumerate(ids):
         counts, total = {}, 0
         for j, other in enumerate(ids):
-            if half[j] != half[i]:
+            if j != i:
                 total += len(other)
                 for n in (1, 2, 3):
                     for at in range(len(other) - n + 1):
@@ -250,3 +249,5 @@ def test_backoff_scores_equal_the_definition(spark):
         want = sum(log10(score(tuple(own[max(0, at - 2):at + 1])) * backoff.BACKOFF ** max(0, 2 - at)) for at in range(len(own)))
         assert got[i].n_tokens == len(own) and got[i].log_score == pytest.approx(want, abs=1e-9)
         assert (got[i].perplexity is None) == (not own)
+    assert len({round(got[i].log_score, 9) for i in range(len(texts) - 6, len(texts))}) == 1  # whatever their doc_id
+    assert backoff.score_texts(table(spark, ["a"]).limit(0), path).collect() == []
