@@ -23,10 +23,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from failcast.llm.tables import materialise, read_columns
+from failcast.llm.tables import materialise, read_columns, slices
 from failcast.operators.joins import join_small
 
-SHARD = 16 << 20  # bytes of text mined at once
+SHARD = 8 << 20  # bytes of text mined at once
 MARK_BITS = 27  # the bitmap has 2**27 bits, 16 MB
 
 SPACE, STOP = 1, 2
@@ -104,21 +104,26 @@ def count_phrases(words: Words, lang: np.ndarray, langs: pa.Array, longest: int,
         hashes = spread
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, Words, np.ndarray, pa.Array]]:
-    """Rows with about ``SHARD`` bytes of text, their words and the language of each."""
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, np.ndarray, pa.Array, pa.Table]]:
+    """The words of about ``SHARD`` bytes of text, the language of each, and all other columns of the rows.
+
+    Texts are not kept beside their words, which take several times as much memory.
+    """
     def shard(rows: list[pa.RecordBatch]):
-        table = pa.Table.from_batches(rows).combine_chunks()
+        table = pa.Table.from_batches(rows)
         words = Words(table["text"].combine_chunks())
         langs = table["lang"].combine_chunks().dictionary_encode()
-        return table, words, langs.indices.to_numpy().astype(np.int64)[words.text], langs.dictionary
+        table = table.append_column("bytes", pc.add(pc.binary_length(table["text"]), 1)).drop_columns("text")
+        rows.clear()
+        return words, langs.indices.to_numpy().astype(np.int64)[words.text], langs.dictionary, table
 
     rows, size = [], 0
-    for batch in batches:
+    for batch in slices(batches, "text", SHARD // 4):
         rows.append(batch)
-        size += batch.column("text").nbytes
+        size += pc.sum(pc.binary_length(batch.column("text"))).as_py()
         if size >= SHARD:
             yield shard(rows)
-            rows, size = [], 0
+            size = 0
     if rows:
         yield shard(rows)
 
@@ -133,11 +138,10 @@ def frequent_phrases(docs: DataFrame, support: int, longest: int) -> DataFrame:
     docs_of = join_small(docs, totals, ["lang"], rows=totals.count())
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, words, lang, langs in _shards(batches):
+        for words, lang, langs, table in _shards(batches):
             # Bytes of each language here and in all shards.
-            sums = table.append_column("here", pc.add(pc.binary_length(table["text"]), 1)).group_by("lang").aggregate(
-                [("here", "sum"), ("lang_bytes", "max")])
-            least = {x["lang"]: support * x["here_sum"] / x["lang_bytes_max"] * (1 - 1e-9) for x in sums.to_pylist()}
+            sums = table.group_by("lang").aggregate([("bytes", "sum"), ("lang_bytes", "max")])
+            least = {x["lang"]: support * x["bytes_sum"] / x["lang_bytes_max"] * (1 - 1e-9) for x in sums.to_pylist()}
             least = np.array([least[x] for x in langs.to_pylist()])
             for _, _, hashes, _ in count_phrases(words, lang, langs, longest, lambda a, _, n: n >= least[a]):
                 marks = (hashes >> np.uint64(64 - MARK_BITS)).astype(np.int64)
@@ -156,7 +160,7 @@ def frequent_phrases(docs: DataFrame, support: int, longest: int) -> DataFrame:
             mark = hashes >> np.uint64(64 - MARK_BITS)
             return marks[mark >> np.uint64(3)] >> (mark & np.uint64(7)).astype(np.uint8) & 1 == 1
 
-        for _, words, lang, langs in _shards(batches):
+        for words, lang, langs, _ in _shards(batches):
             found, n = np.unique(lang, return_counts=True)
             yield rows(langs.take(pa.array(found)), pa.array([""] * len(found), pa.large_string()), 0, n)
             for size, at, _, n in count_phrases(words, lang, langs, longest, is_marked):
