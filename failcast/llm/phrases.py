@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from failcast.llm.tables import materialise, read_columns, slices
 from failcast.operators.joins import join_small
 
-SHARD = 8 << 20  # bytes of text mined at once
+SHARD = 4 << 20  # bytes of text mined at once
 MARK_BITS = 27  # the bitmap has 2**27 bits, 16 MB
 
 SPACE, STOP = 1, 2
@@ -61,9 +61,9 @@ class Words:
         words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(LOWER[data[letters]]))
         words = words.dictionary_encode()
         self.vocabulary = words.dictionary
-        self.number = words.indices.to_numpy().astype(np.int64)
-        self.piece = np.searchsorted(np.flatnonzero(kind == STOP), starts)
-        self.text = np.searchsorted(bounds, starts, "right") - 1
+        self.number = words.indices.to_numpy()
+        self.piece = np.searchsorted(np.flatnonzero(kind == STOP), starts).astype(np.int32)
+        self.text = (np.searchsorted(bounds, starts, "right") - 1).astype(np.int32)
 
 
 def _hashes(values: pa.Array) -> np.ndarray:
@@ -85,7 +85,7 @@ def count_phrases(words: Words, lang: np.ndarray, langs: pa.Array, longest: int,
     n, number = len(words.number), words.number
     own_hash = _hashes(words.vocabulary)[number] if n else np.empty(0, np.uint64)
     hashes = own_hash ^ _hashes(langs)[lang] if n else own_hash
-    phrase, at = lang, np.arange(n)
+    phrase, at = lang, np.arange(n, dtype=np.int32)
     for size in range(1, longest + 1):
         if size > 1:
             at = at[at + size - 1 < n]
@@ -93,11 +93,11 @@ def count_phrases(words: Words, lang: np.ndarray, langs: pa.Array, longest: int,
             hashes = hashes[at] * np.uint64(0x9E3779B97F4A7C15) + own_hash[at + size - 1]
             hashes ^= hashes >> np.uint64(29)
         # The phrase without its last word and that word tell a phrase apart exactly.
-        _, first, inverse, counts = np.unique(phrase[at] * len(words.vocabulary) + number[at + size - 1],
+        _, first, inverse, counts = np.unique(phrase[at].astype(np.int64) * len(words.vocabulary) + number[at + size - 1],
                                               return_index=True, return_inverse=True, return_counts=True)
         kept = keep(lang[at[first]], hashes[first], counts)
         yield size, at[first[kept]], hashes[first[kept]], counts[kept]
-        phrase = np.full(n, -1)
+        phrase = np.full(n, -1, np.int32)
         phrase[at] = np.where(kept[inverse], inverse, -1)
         spread = np.zeros(n, np.uint64)
         spread[at] = hashes
@@ -115,7 +115,7 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, np.ndarr
         langs = table["lang"].combine_chunks().dictionary_encode()
         table = table.append_column("bytes", pc.add(pc.binary_length(table["text"]), 1)).drop_columns("text")
         rows.clear()
-        return words, langs.indices.to_numpy().astype(np.int64)[words.text], langs.dictionary, table
+        return words, langs.indices.to_numpy()[words.text], langs.dictionary, table
 
     rows, size = [], 0
     for batch in slices(batches, "text", SHARD // 4):
