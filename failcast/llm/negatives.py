@@ -43,11 +43,13 @@ def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return a[:, :width] @ b[:, :width].T
 
 
-def best_in_slots(anchors: pa.Table, rows: pa.Table, k: int, same_label: bool) -> pa.Table:
+def best_in_slots(anchors: pa.Table, rows: pa.Table, k: int, same_label: bool,
+                  pairs: int = PAIRS) -> pa.Table:
     """The ``k`` best rows in each slot of each anchor, of the anchor's label or of all others.
 
     ``limits`` of an anchor are the upper ends of its slots, the highest first; a slot
-    ends above the next limit.  Rows with the anchor's own vec_id are left out.
+    ends above the next limit.  Rows with the anchor's own vec_id are left out.  ``pairs``
+    scores are computed at once.
     """
     rows = rows.sort_by("vec_id")  # among equal scores, rows that come later never win
     ids, labels, vectors = rows["vec_id"].to_numpy(), rows["label"].to_numpy(), _matrix(rows["vector"])
@@ -57,14 +59,14 @@ def best_in_slots(anchors: pa.Table, rows: pa.Table, k: int, same_label: bool) -
         line[:len(x)] = x
     own, own_labels, own_vectors = anchors["vec_id"].to_numpy(), anchors["label"].to_numpy(), _matrix(anchors["vector"])
     out = []
-    some = max(1, min(len(anchors), 1024))
+    some = max(1, min(len(anchors), 1024, pairs))
     for lo in range(0, len(anchors), some):
         part = slice(lo, lo + some)
         # The best so far: anchor, slot, score, vec_id.
         best = [np.empty(0, t) for t in (np.int64, np.int64, np.float64, np.int64)]
         least = np.full((len(own[part]), most), -np.inf)
-        for at in range(0, len(rows), PAIRS // some):
-            near = slice(at, at + PAIRS // some)
+        for at in range(0, len(rows), pairs // some):
+            near = slice(at, at + pairs // some)
             scores = _products(own_vectors[part], vectors[near])
             fits = ((own_labels[part, None] == labels[None, near]) == same_label) & (own[part, None] != ids[None, near])
             found = [best]
@@ -91,7 +93,7 @@ def _search(anchors: DataFrame, rows: DataFrame, k: int, same_label: bool) -> Da
     n_anchors, n_rows = anchors.count(), rows.count()
     anchor_blocks = max(1, math.ceil(n_anchors / ANCHOR_BLOCK))
     row_blocks = max(32, math.ceil(n_rows / ROW_BLOCK))
-    mine = "CAST(pmod(xxhash64(vec_id), {}) AS int)"
+    pairs, mine = PAIRS, "CAST(pmod(xxhash64(vec_id), {}) AS int)"
     # Rows of one label only meet anchors of that label, if no others can match.
     group = "label" if same_label else "0"
     anchors = anchors.selectExpr(f"{group} AS part", f"{mine.format(anchor_blocks)} AS anchor_block",
@@ -101,7 +103,7 @@ def _search(anchors: DataFrame, rows: DataFrame, k: int, same_label: bool) -> Da
                            f"{mine.format(row_blocks)} AS block", "*")
     keys = "part", "anchor_block", "block"
     found = (anchors.groupBy(*keys).cogroup(rows.groupBy(*keys))
-             .applyInArrow(lambda a, b: best_in_slots(a, b, k, same_label),
+             .applyInArrow(lambda a, b: best_in_slots(a, b, k, same_label, pairs),
                            "anchor_id long, slot long, score long, vec_id long"))
     best = Window.partitionBy("anchor_id", "slot").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k)

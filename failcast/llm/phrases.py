@@ -1,8 +1,8 @@
 """Phrases whose words stand together far more often than chance, mined in two passes over shards.
 
 A phrase found often enough in all texts of a language is found at least in
-proportion in one of the shards.  The first pass therefore mines each shard
-completely, at a support lowered to the shard's part of the language's text.  The
+proportion in one of the shards.  The first pass therefore mines each shard, the
+rows of one task, completely, at a support lowered to the shard's part of all text.  The
 union of what is frequent somewhere is marked in a bitmap of fixed size.  The
 second pass counts all marked phrases exactly; marks shared by chance only add
 phrases that the exact counts then drop.
@@ -14,7 +14,7 @@ second pass counts all phrases; raise the support with the corpus to avoid that.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from failcast.llm.tables import materialise, read_columns, slices
 from failcast.operators.joins import join_small
 
-SHARD = 4 << 20  # bytes of text mined at once
-MARK_BITS = 27  # the bitmap has 2**27 bits, 16 MB
+SLICE = 4 << 20  # bytes of text in memory at once
+MARK_BITS = 26  # the bitmap has 2**26 bits, 8 MB
 
 SPACE, STOP = 1, 2
 KIND = np.zeros(256, np.uint8)
@@ -66,66 +66,62 @@ class Words:
         self.text = (np.searchsorted(bounds, starts, "right") - 1).astype(np.int32)
 
 
-def _hashes(values: pa.Array) -> np.ndarray:
-    return pd.util.hash_array(values.to_numpy(zero_copy_only=False), categorize=False)
+def phrase_hashes(words: Words, lang: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For 1 to ``longest`` words: the positions where a phrase of this length starts, and its hash.
 
-
-Keep = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
-
-
-def count_phrases(words: Words, lang: np.ndarray, langs: pa.Array, longest: int,
-                  keep: Keep) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Count phrases of 1 to ``longest`` words, each language (by number, per word) for itself.
-
-    ``keep`` is given the languages, hashes and counts of distinct phrases and tells
-    which ones count.  Longer phrases are only looked for where both parts that are a
-    word shorter were kept.  Yields the length, one position of each kept phrase, its
-    hash and its count.
+    ``lang`` holds a hash of each word's language; phrases of two languages differ.
     """
-    n, number = len(words.number), words.number
-    own_hash = _hashes(words.vocabulary)[number] if n else np.empty(0, np.uint64)
-    hashes = own_hash ^ _hashes(langs)[lang] if n else own_hash
-    phrase, at = lang, np.arange(n, dtype=np.int32)
+    own = pd.util.hash_array(words.vocabulary.to_numpy(zero_copy_only=False), categorize=False)[words.number]
+    at, hashes = np.arange(len(own), dtype=np.int32), own ^ lang
     for size in range(1, longest + 1):
         if size > 1:
-            at = at[at + size - 1 < n]
-            at = at[(phrase[at] >= 0) & (phrase[at + 1] >= 0) & (words.piece[at] == words.piece[at + size - 1])]
-            hashes = hashes[at] * np.uint64(0x9E3779B97F4A7C15) + own_hash[at + size - 1]
+            goes_on = at < len(own) - size + 1
+            goes_on[goes_on] = words.piece[at[goes_on]] == words.piece[at[goes_on] + size - 1]
+            at, hashes = at[goes_on], hashes[goes_on]
+            hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + own[at + size - 1]
             hashes ^= hashes >> np.uint64(29)
-        # The phrase without its last word and that word tell a phrase apart exactly.
-        _, first, inverse, counts = np.unique(phrase[at].astype(np.int64) * len(words.vocabulary) + number[at + size - 1],
-                                              return_index=True, return_inverse=True, return_counts=True)
-        kept = keep(lang[at[first]], hashes[first], counts)
-        yield size, at[first[kept]], hashes[first[kept]], counts[kept]
-        phrase = np.full(n, -1, np.int32)
-        phrase[at] = np.where(kept[inverse], inverse, -1)
-        spread = np.zeros(n, np.uint64)
-        spread[at] = hashes
-        hashes = spread
-
-
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, np.ndarray, pa.Array, pa.Table]]:
-    """The words of about ``SHARD`` bytes of text, the language of each, and all other columns of the rows.
-
-    Texts are not kept beside their words, which take several times as much memory.
+        yield at, hashes
+
+
+def _slices(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple[Words, np.ndarray, np.ndarray, pa.Array, int]]:
+    """The words of some of the text, the number and the hash of each one's language, the languages, and the text's bytes."""
+    for batch in slices(batches, "text", limit):
+        words, langs = Words(batch.column("text")), batch.column("lang").dictionary_encode()
+        number = langs.indices.to_numpy()[words.text]
+        hashes = pd.util.hash_array(langs.dictionary.to_numpy(zero_copy_only=False), categorize=False)
+        yield words, number, hashes[number], langs.dictionary, pc.sum(pc.binary_length(batch.column("text"))).as_py() + len(batch)
+
+
+def _places(hashes: np.ndarray, bits: int) -> np.ndarray:
+    return (hashes >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def mark_phrases(docs: DataFrame, support: int, longest: int) -> np.ndarray:
+    """A bitmap over hashes that has every phrase found ``support`` times or more in its language.
+
+    Each task counts all phrases of its shard by hash, in one byte each, and marks those
+    that reach the shard's part of the support.  Phrases that share a byte are marked together.
     """
-    def shard(rows: list[pa.RecordBatch]):
-        table = pa.Table.from_batches(rows)
-        words = Words(table["text"].combine_chunks())
-        langs = table["lang"].combine_chunks().dictionary_encode()
-        table = table.append_column("bytes", pc.add(pc.binary_length(table["text"]), 1)).drop_columns("text")
-        rows.clear()
-        return words, langs.indices.to_numpy()[words.text], langs.dictionary, table
-
-    rows, size = [], 0
-    for batch in slices(batches, "text", SHARD // 4):
-        rows.append(batch)
-        size += pc.sum(pc.binary_length(batch.column("text"))).as_py()
-        if size >= SHARD:
-            yield shard(rows)
-            size = 0
-    if rows:
-        yield shard(rows)
+    total = docs.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
+    bits, limit, row = MARK_BITS, SLICE, 4096  # bytes of the bitmap in a row
+
+    def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, size = np.zeros(1 << bits, np.uint8), 0
+        for words, _, lang, _, n_bytes in _slices(batches, limit):
+            size += n_bytes
+            for _, hashes in phrase_hashes(words, lang, longest):
+                place, n = np.unique(_places(hashes, bits), return_counts=True)
+                counts[place] = np.minimum(counts[place] + n, 255)
+        least = min(255, max(1, math.ceil(support * size / total * (1 - 1e-9))))
+        marks = np.packbits(counts >= least, bitorder="little").reshape(-1, row)
+        used = np.flatnonzero(marks.any(axis=1))
+        yield pa.record_batch([pa.array(used), pa.array([marks[i].tobytes() for i in used], pa.binary())], names=["row", "bits"])
+
+    marks = np.zeros(((1 << bits) // 8 // row, row), np.uint8)
+    marked = docs.mapInArrow(mine, "row long, bits binary").groupBy("row").agg(F.bitmap_or_agg("bits"))
+    for i, some in marked.collect():  # as large as the bitmap, whatever the corpus
+        marks[i] = np.frombuffer(some, np.uint8)
+    return marks.reshape(-1)
 
 
 def frequent_phrases(docs: DataFrame, support: int, longest: int) -> DataFrame:
@@ -134,45 +130,30 @@ def frequent_phrases(docs: DataFrame, support: int, longest: int) -> DataFrame:
     ``docs`` has lang and text, both without nulls.  The empty phrase of size 0 stands
     for the number of all words.
     """
-    totals = materialise(docs.groupBy("lang").agg(F.sum(F.octet_length("text") + 1).alias("lang_bytes")), "lang-bytes")
-    docs_of = join_small(docs, totals, ["lang"], rows=totals.count())
+    bits, limit = MARK_BITS, SLICE
+    marks = mark_phrases(docs, support, longest)
 
-    def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, lang, langs, table in _shards(batches):
-            # Bytes of each language here and in all shards.
-            sums = table.group_by("lang").aggregate([("bytes", "sum"), ("lang_bytes", "max")])
-            least = {x["lang"]: support * x["bytes_sum"] / x["lang_bytes_max"] * (1 - 1e-9) for x in sums.to_pylist()}
-            least = np.array([least[x] for x in langs.to_pylist()])
-            for _, _, hashes, _ in count_phrases(words, lang, langs, longest, lambda a, _, n: n >= least[a]):
-                marks = (hashes >> np.uint64(64 - MARK_BITS)).astype(np.int64)
-                yield pa.record_batch([pa.array(np.unique(marks))], names=["mark"])
-
-    marked = (docs_of.mapInArrow(mine, "mark long").select((F.col("mark") + 1).alias("mark"))  # these functions count from 1
-              .groupBy(F.bitmap_bucket_number("mark").alias("bucket"))
-              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("mark")).alias("bits")))
-    marks = np.zeros(1 << MARK_BITS >> 3, np.uint8)
-    for bucket, bits in marked.toLocalIterator():  # 4096 rows of 4 KB at most
-        start = (bucket - 1) * len(bits)
-        marks[start:start + len(bits)] = np.frombuffer(bits, np.uint8)
+    def rows(lang: pa.Array, phrase: pa.Array, size: int, n: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([lang.cast(pa.string()), phrase.cast(pa.string()), pa.array(np.full(len(n), size, np.int32)),
+                                pa.array(n.astype(np.int64))], names=["lang", "phrase", "size", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def is_marked(_lang: np.ndarray, hashes: np.ndarray, _n: np.ndarray) -> np.ndarray:
-            mark = hashes >> np.uint64(64 - MARK_BITS)
-            return marks[mark >> np.uint64(3)] >> (mark & np.uint64(7)).astype(np.uint8) & 1 == 1
-
-        for words, lang, langs, _ in _shards(batches):
+        for words, lang, lang_hash, langs, _ in _slices(batches, limit):
             found, n = np.unique(lang, return_counts=True)
             yield rows(langs.take(pa.array(found)), pa.array([""] * len(found), pa.large_string()), 0, n)
-            for size, at, _, n in count_phrases(words, lang, langs, longest, is_marked):
-                for lo in range(0, len(at), 1 << 18):
-                    some = at[lo:lo + (1 << 18)]
-                    parts = [words.vocabulary.take(pa.array(words.number[some + i])) for i in range(size)]
-                    yield rows(langs.take(pa.array(lang[some])), _join(parts, " "), size,
-                               n[lo:lo + (1 << 18)])
-
-    def rows(lang: pa.Array, phrase: pa.Array, size: int, n: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch([lang.cast(pa.string()), phrase.cast(pa.string()), pa.array(np.full(len(n), size, np.int32)),
-                                pa.array(n.astype(np.int64))], names=["lang", "phrase", "size", "n"])
+            phrase = lang
+            for size, (at, hashes) in enumerate(phrase_hashes(words, lang_hash, longest), 1):
+                place = _places(hashes, bits)
+                at = at[marks[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1]
+                # A phrase is frequent only if it is so without its last word; both together tell it apart.
+                at = at[phrase[at] >= 0]
+                _, first, number, n = np.unique(phrase[at].astype(np.int64) * len(words.vocabulary) + words.number[at + size - 1],
+                                                return_index=True, return_inverse=True, return_counts=True)
+                phrase = np.full(len(lang), -1, np.int32)
+                phrase[at] = number
+                first = at[first]
+                parts = [words.vocabulary.take(pa.array(words.number[first + i])) for i in range(size)]
+                yield rows(langs.take(pa.array(lang[first])), _join(parts, " "), size, n)
 
     counts = docs.mapInArrow(count, "lang string, phrase string, size int, n long")
     return counts.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where(f"size = 0 OR n >= {support}")

@@ -50,9 +50,10 @@ def texts():
     return rows + [(None, "en"), ("", None), (" \t.\n", "fr"), ("one two", "fr"), ("of the " * 5000, "en")] + [("copy of the same text", "de")] * 40
 
 
-@pytest.mark.parametrize("shard", [1, 1 << 20])
-def test_collocations_equal_plain_counting(spark, monkeypatch, texts, shard):
-    monkeypatch.setattr(phrases, "SHARD", shard)
+@pytest.mark.parametrize("size, bits", [(1, 20), (1 << 20, 16)])
+def test_collocations_equal_plain_counting(spark, monkeypatch, texts, size, bits):
+    monkeypatch.setattr(phrases, "SLICE", size)
+    monkeypatch.setattr(phrases, "MARK_BITS", bits)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
     try:
         docs = spark.createDataFrame([(*x, 0) for x in texts], "text string, lang string, n int").repartition(4)
