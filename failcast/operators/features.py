@@ -70,7 +70,8 @@ def with_verge_label(df: DataFrame, keys: Sequence[str], order_col: str, *,
 
 
 def with_series_features(df: DataFrame, keys: Sequence[str], order_col: str, *,
-                         width: int | None = DEFAULT_WIDTH, label: bool = True) -> DataFrame:
+                         width: int | None = DEFAULT_WIDTH, label: bool = True,
+                         ahead: Sequence[str] = ()) -> DataFrame:
     """Add the label (optional) and the four rolling features of the sensor total.
 
     * ``Diff_Sum_of_variables``: total minus the previous row's total;
@@ -78,6 +79,7 @@ def with_series_features(df: DataFrame, keys: Sequence[str], order_col: str, *,
     * ``Sum_of_variables_MA``: mean of the last 4 totals, needing 2;
     * ``Sum_of_variables_std``: sample deviation of the last 3 totals, needing 2.
 
+    For each column of ``ahead``, ``next_<column>`` is its value on the next row.
     One shuffle and sort serve every window; the deepest frame reaches 4 rows back.
     """
     first = {"Diff_Sum_of_variables": _diff,
@@ -87,9 +89,12 @@ def with_series_features(df: DataFrame, keys: Sequence[str], order_col: str, *,
     if label:
         first["next_fail"] = _next_fail
         carry.append("fail")
+    for c in ahead:
+        first[f"next_{c}"] = lambda w, c=c: F.lead(c, 1).over(w)
+        carry.append(c)
     second = {"Diff_acum_Sum_of_variables":
               lambda w: _guarded(F.sum, "Diff_Sum_of_variables", w, 4)}
-    out = with_series_columns(df, keys, order_col, before=4, after=1 if label else 0,
+    out = with_series_columns(df, keys, order_col, before=4, after=1 if label or ahead else 0,
                               carry=carry, stages=[first, second], width=width)
     if label:
         out = out.withColumn(schemas.LABEL,
@@ -127,15 +132,13 @@ def sensor_thresholds(df: DataFrame, sensors: Sequence[str] = schemas.SENSORS,
                     "threshold"))
 
 
-def feature_statistics(rows: DataFrame, sensors: Sequence[str] = schemas.SENSORS,
-                       q: float = 0.85) -> tuple[dict[str, float | None], float | None, DataFrame]:
-    """Sensor thresholds, global median and regime medians of the total, in one pass.
+def statistics_table(rows: DataFrame, sensors: Sequence[str] = schemas.SENSORS, q: float = 0.85,
+                     by: Sequence[str] = ()) -> DataFrame:
+    """Sensor thresholds, global median and regime medians of the total, for each group of ``by``.
 
-    The three families become one long table of ``(statistic, preset_1,
-    preset_2, value, level)`` rows, so a single bracketed quantile pass (a few
-    scans of one persisted table) serves all of them.  Returns the thresholds
-    and the global median as numbers (bounded: one per sensor, one overall) and
-    the regime medians as a small DataFrame.
+    Columns: ``by``, ``_stat`` (``sensor:<name>``, ``global`` or ``regime``), preset_1, preset_2,
+    n and value.  The three families become one long table, so a single quantile pass
+    serves all of them.
     """
     zero = F.lit(0).cast("int")
 
@@ -149,8 +152,14 @@ def feature_statistics(rows: DataFrame, sensors: Sequence[str] = schemas.SENSORS
     items.append(item("regime", F.coalesce("preset_1", zero), F.coalesce("preset_2", zero),
                       F.when(known, F.col(TOTAL)), 0.5))
     # One scan: every row becomes one long row per statistic it feeds.
-    long = rows.select(F.explode(F.array(*items)).alias("_it")).select("_it.*")
-    res = exact_quantile(long, ["_stat", "preset_1", "preset_2"], "_v", "_level", out="value")
+    long = rows.select(*by, F.explode(F.array(*items)).alias("_it")).select(*by, "_it.*")
+    return exact_quantile(long, [*by, "_stat", "preset_1", "preset_2"], "_v", "_level", out="value")
+
+
+def feature_statistics(rows: DataFrame, sensors: Sequence[str] = schemas.SENSORS,
+                       q: float = 0.85) -> tuple[dict[str, float | None], float | None, DataFrame]:
+    """The statistics of all rows: thresholds and global median as numbers, regime medians as a small table."""
+    res = statistics_table(rows, sensors, q)
     scalars = {r["_stat"]: r["value"]
                for r in res.where(F.col("_stat") != F.lit("regime")).collect()}
     thresholds = {s: scalars.get(f"sensor:{s}") for s in sensors}
