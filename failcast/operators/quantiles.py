@@ -53,12 +53,11 @@ def exact_quantile(df: DataFrame, groups: Sequence[str], value: str, q: float |
     counts = data.groupBy(*keys, "_v").agg(F.count("*").alias("_c"), F.first("_q").alias("_q"))
     counts = materialise(counts, "value-counts")
 
-    cuts = F.array(*[F.lit(i / BINS) for i in range(1, BINS)])
     position = F.col("_q") - 1 if by_rank else F.col("_q") * (F.col("n") - 1)
     wanted = (counts.groupBy(*keys).agg(F.sum("_c").alias("n"), F.first("_q").alias("_q"),
-                                        F.array_distinct(F.percentile_approx("_v", cuts, 10 * BINS)).alias("_cuts")))
+                                        equal_cuts("_v").alias("_cuts")))
     binned = (join_small(counts.drop("_q"), wanted.select(*keys, "_cuts"), keys)
-              .withColumn("_bin", _cuts_below("_cuts", "_v")).drop("_cuts"))
+              .withColumn("_bin", cuts_below("_cuts", "_v")).drop("_cuts"))
     along = Window.partitionBy(*keys).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
     bins = (binned.groupBy(*keys, "_bin").agg(F.sum("_c").alias("_size"))
             .withColumn("_before", F.coalesce(F.sum("_size").over(along), F.lit(0))))
@@ -79,7 +78,12 @@ def exact_quantile(df: DataFrame, groups: Sequence[str], value: str, q: float |
     return materialise(result.drop(_ALL) if not groups else result, "quantiles")
 
 
-def _cuts_below(cuts: str, value: str) -> F.Column:
+def equal_cuts(value: str) -> F.Column:
+    """Aggregate: sorted values that cut all others into about ``BINS`` parts with equally many rows."""
+    return F.array_distinct(F.percentile_approx(value, F.array(*[F.lit(i / BINS) for i in range(1, BINS)]), 10 * BINS))
+
+
+def cuts_below(cuts: str, value: str) -> F.Column:
     """How many of the sorted ``cuts`` lie below ``value``, by halving the array."""
     steps = F.array(*[F.lit(1 << i) for i in reversed(range(BINS.bit_length()))])
     return F.aggregate(steps, F.lit(0), lambda at, step: at + F.when(

@@ -49,18 +49,21 @@ class Segmented:
         return Window.partitionBy(*parts).orderBy(F.col(self.order_col))
 
 
-def _segment_of(order_col: str, width: float) -> Column:
+def _segment_of(order_col: str, width: float | str) -> Column:
+    if isinstance(width, str):
+        return F.col(width).cast("long")
     return F.floor(F.col(order_col) / F.lit(width)).cast("long")
 
 
 def segment_series(df: DataFrame, keys: Sequence[str], order_col: str, *, before: int,
-                   after: int, carry: Sequence[str], width: float | None = DEFAULT_WIDTH) -> Segmented:
+                   after: int, carry: Sequence[str], width: float | str | None = DEFAULT_WIDTH) -> Segmented:
     """Prepare ``df`` for row windows reaching ``before`` rows back and ``after`` ahead.
 
     ``carry`` lists the columns the window expressions read; only these travel in
     halo copies.  ``order_col`` must be an integral column, unique within a series.
     ``width=None`` keeps one window partition per series (for inputs known to be small).
-    The order column may be fractional (scores); segments are ``floor(order / width)``.
+    The order column may be fractional; segments are ``floor(order / width)``.  ``width`` may
+    also name a column that numbers the segments in the order of ``order_col``.
     """
     keys = list(keys)
     if width is None:
@@ -103,7 +106,7 @@ def finish_series(df: DataFrame) -> DataFrame:
 
 def with_series_columns(df: DataFrame, keys: Sequence[str], order_col: str, *, before: int,
                         after: int, carry: Sequence[str], stages: Sequence[dict],
-                        width: float | None = DEFAULT_WIDTH) -> DataFrame:
+                        width: float | str | None = DEFAULT_WIDTH) -> DataFrame:
     """Add window columns in ``stages``; each stage maps names to ``f(window) -> Column``.
 
     Later stages may read columns of earlier ones (for example a rolling sum of a
@@ -129,7 +132,7 @@ _AGG = {"sum": F.sum, "min": F.min, "max": F.max}
 def with_running(df: DataFrame, keys: Sequence[str], order_col: str, *,
                  name: str | None = None, value=None, columns: dict | None = None,
                  fn: str = "sum", reverse: bool = False, inclusive: bool = True,
-                 width: float | None = DEFAULT_WIDTH, tiebreak: str | None = None) -> DataFrame:
+                 width: float | str | None = DEFAULT_WIDTH, tiebreak: str | None = None) -> DataFrame:
     """Add running ``fn`` (sum, min or max) columns along each series.
 
     Give one ``name``/``value`` pair or several in ``columns`` (name to value
@@ -138,7 +141,7 @@ def with_running(df: DataFrame, keys: Sequence[str], order_col: str, *,
     current row out.  The scan is two-level: a window inside each segment, plus
     the aggregate of all earlier segments taken from a per-segment table (one
     row per segment) with a window over segments.  No task holds more than one
-    segment of a series.  ``tiebreak`` orders rows with equal order values.
+    segment of a series; ``width`` is that of :func:`segment_series`.  ``tiebreak`` orders rows with equal order values.
     """
     from failcast.operators.joins import join_small
 
@@ -168,7 +171,7 @@ def with_running(df: DataFrame, keys: Sequence[str], order_col: str, *,
 
 
 def with_position(df: DataFrame, keys: Sequence[str], order_col: str, *, name: str = "_pos",
-                  width: float | None = DEFAULT_WIDTH, tiebreak: str | None = None) -> DataFrame:
+                  width: float | str | None = DEFAULT_WIDTH, tiebreak: str | None = None) -> DataFrame:
     """Add the 0-based row position of each row within its series."""
     out = with_running(df, keys, order_col, name=name, value=F.lit(1).cast("long"), fn="sum",
                        inclusive=False, width=width, tiebreak=tiebreak)

@@ -58,7 +58,7 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC per model from binned scores."""
-    return ev.approx_roc_auc(_counts(spark, data_dir))
+    return ev.approx_roc_auc(_scored(spark, data_dir))
 
 
 def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
