@@ -32,8 +32,9 @@ from xxhash import xxh3_64_intdigest
 from failcast.llm.components import connected_components
 from failcast.llm.tables import materialise, read_columns, slices, texts_of
 
-CELLS = 1 << 18  # of the sketch of column counts
-SKETCH_PARTS = 16
+CELL_BITS = 21  # of a column's hash, for its cell in the sketch of column counts
+CELLS, SKETCH_PARTS = 1 << CELL_BITS, 1024
+CELL = np.uint64(64 - CELL_BITS)
 BLOCK_ENTRIES = 2_000_000  # matrix entries in a block of columns, about
 ENTRY = np.dtype([("column", "<u8"), ("doc", "<i8"), ("size", "<i4"), ("position", "<i4")])
 
@@ -72,19 +73,19 @@ def _profile(docs: DataFrame, n: int) -> DataFrame:
     """Per document: the size of its set and two sums that identify the set; and parts of the sketch."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(CELLS, np.int64)
+        cells = np.zeros(CELLS, np.int32)
         for part in slices(batches, "text"):
             rows = []
             for text in texts_of(part, "text"):
                 grams = ngram_set(text, n)
-                np.add.at(cells, grams >> np.uint64(46), 1)
+                np.add.at(cells, grams >> CELL, 1)
                 rows.append((grams.size, int(grams.sum().view(np.int64)),
                              int(_mixed(grams * STEP).sum().view(np.int64))))
             size, first, second = (np.array(x, np.int64) for x in zip(*rows))
             empty = pa.nulls(len(rows), pa.int32()), pa.nulls(len(rows), pa.binary())
             yield pa.record_batch([part.column("doc_id"), pa.array(size), pa.array(first), pa.array(second), *empty],
                                   names=names)
-        parts = [x.tobytes() for x in np.split(cells, SKETCH_PARTS)]
+        parts = [x.tobytes() for x in np.split(np.minimum(cells, 65_535).astype(np.uint16), SKETCH_PARTS)]
         yield pa.record_batch([pa.nulls(SKETCH_PARTS, pa.int64())] * 4
                               + [pa.array(range(SKETCH_PARTS), pa.int32()), pa.array(parts, pa.binary())], names=names)
 
@@ -96,17 +97,19 @@ def _profile(docs: DataFrame, n: int) -> DataFrame:
 def _commonness(profile: DataFrame) -> np.ndarray:
     """For each cell of the sketch, 0 to 255: how frequent its columns are, in eighths of a doubling.
 
-    The sketch has a fixed size (2 MB), whatever the corpus.
+    The sketch has a fixed size (2 MB), whatever the corpus.  It must tell the columns of a
+    passage that many documents share from those of one document, or the passage would
+    bring each two of these documents together.
     """
 
     def add(part: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x, np.int64) for x in part.column("cells").to_pylist())
+        total = sum(np.frombuffer(x, np.uint16).astype(np.int64) for x in part.column("cells").to_pylist())
         return pa.table({"part": part.column("part")[:1], "cells": pa.array([total.tobytes()], pa.binary())})
 
     sketch = profile.where("part IS NOT NULL").select("part", "cells")
     rows = sorted(sketch.groupBy("part").applyInArrow(add, "part int, cells binary").collect())
     cells = np.concatenate([np.frombuffer(r.cells, np.int64) for r in rows] or [np.zeros(CELLS, np.int64)])
-    return np.clip(8 * np.log2((cells + 1) / (np.median(cells) + 1)), 0, 255).astype(np.uint64)
+    return np.clip(8 * np.log2((cells + 1) / (np.median(cells) + 1)), 0, 255).astype(np.uint8)
 
 
 def _first_columns(docs: DataFrame, n: int, percent: int, common: np.ndarray, blocks: int) -> DataFrame:
@@ -122,7 +125,7 @@ def _first_columns(docs: DataFrame, n: int, percent: int, common: np.ndarray, bl
                 if not grams.size or (same := grams.sum().tobytes() + grams[:2].tobytes()) in seen:
                     continue
                 seen.add(same)
-                columns = common[grams >> np.uint64(46)] << np.uint64(56) | grams >> np.uint64(8)
+                columns = common[grams >> CELL].astype(np.uint64) << np.uint64(56) | grams >> np.uint64(8)
                 first = grams.size - _at_least(percent, grams.size) + 1
                 columns = np.sort(np.partition(columns, first - 1)[:first])
                 rows = np.empty(first, ENTRY)
