@@ -22,8 +22,8 @@ import pyarrow.compute as pc
 
 # A word's trailing punctuation is a piece of its own; the apostrophe may start a contraction.
 TRAILING = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
-# A letter and what closes its word, without the characters of special tokens.
-CLOSING = r"(\pL)([!-&(-/:;=?@\[-`{}~]+)( |$)"
+# A letter and what closes its word, without the characters of special tokens.  In small letters İ ends with a dot of its own.
+CLOSING = r"([^\PLİ])([!-&(-/:;=?@\[-`{}~]+)( |$)"
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 LAST_LATIN = "ɏ"
 

@@ -11,7 +11,8 @@ from failcast.llm.tokens import byte_level_encoder, library_encoder, tokenizer_f
 
 # Odd texts made up for these tests.
 TEXTS = [None, "", " ", "a", "a  b\n c ", "It's  THE end... ", "x<|endoftext|>y <|ENDOFTEXT|>", "日本語 テスト x é́",
-         "\x00\x1c a\t\tb", "aaaaaaaaaaaaaaaaaaaaaaaaaa" * 40, "word " * 5000, "ΣΑΣ Straße!! ###", "a", "١٢٣ 12345"]
+         "\x00\x1c a\t\tb", "aaaaaaaaaaaaaaaaaaaaaaaaaa" * 40, "word " * 5000, "ΣΑΣ Straße!! ###", "a", "١٢٣ 12345",
+         "BELEDİYESİ. İ! İİ, İ İ", "Iİ), ı. DİYARBAKIR'DAKİ; x"]
 
 
 def ids_of(name, texts, end=()):
