@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -176,6 +177,26 @@ def test_unmarked_articles_stay_whole(inner, want):
     assert extraction.main_text(html) == "\n\n".join(want)
 
 
+@pytest.mark.parametrize("mark", ["user-comments", "reader-comments", "comment-respond", "fb-comments", "commentlist", "comments__list",
+                                  "userComments", "responses", "discussion"])
+def test_reader_comments_are_left_out(mark):
+    replies = f"<div class='{mark}'><p>{PROSE}</p><p>{PROSE}</p></div>"
+    assert extraction.main_text(f"<main><article><p>{PROSE * 2}</p></article>{replies}</main>") == PROSE * 2
+
+
+def test_title_and_lead_beside_the_article_stay():
+    html = (f"<main><h1>Title</h1><div><p>A lead.</p></div><article><p>{PROSE}</p><p>{PROSE}</p></article>"
+            "<ul><li><a href=/a>Another story</a></li></ul><article><p>Teaser.</p></article></main>")
+    assert extraction.main_text(html) == f"Title\n\nA lead.\n\n{PROSE}\n\n{PROSE}"
+
+
+@pytest.mark.parametrize("piece", ["<div>text, more ", "<div class=menu>text ", "<section><li>text </b></i></table>", "</section><div>"])
+def test_deep_pages_take_no_longer(piece):
+    start = time.process_time()
+    extraction.main_text("<body>" + piece * 20_000)
+    assert time.process_time() - start < 5
+
+
 def test_figures_keep_their_tables_and_captions():
     html = (f"<article><p>{PROSE}</p><figure class=wp-block-table><table><tr><td>Height<td>12 m</table><figcaption>Sizes</figcaption>"
             f"</figure><p>{PROSE}</p></article>")
