@@ -25,7 +25,7 @@ from failcast.llm.tables import materialise, read_columns, slices, texts_of
 from failcast.llm.tokens import byte_level_encoder, tokenizer_file
 
 BACKOFF = 0.4
-BLOCK_BYTES = 24 << 20  # of text in two blocks of documents, about
+BLOCK_BYTES = 12 << 20  # of text in two blocks of documents, about
 MIX = np.uint64(0x9E3779B97F4A7C15)
 BLOCK_SCHEMA = "block long, doc_ids array<long>, ends array<long>, tokens binary"
 
@@ -114,7 +114,7 @@ def score_texts(docs: DataFrame, tokenizer: str, order: int = 3, partitions: int
     counted and scored as often as they occur; other columns are ignored.
     """
     blocks = _blocks(docs, open(tokenizer, encoding="utf-8").read())
-    partitions = partitions or max(64, 2 * blocks.count())
+    partitions = partitions or max(64, blocks.count())
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """What a block has of each partition of the count table."""
