@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from failcast import schemas
 from failcast.operators import cleaning, features
 from failcast.operators.features import TOTAL
 from failcast.operators.scoring import with_prediction
