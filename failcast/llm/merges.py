@@ -29,22 +29,24 @@ MERGE_SQL = """
 WITH RECURSIVE step AS (
   SELECT word, position, token, false AS done FROM bytes_of_words
   UNION ALL
-  SELECT word, position, token, done FROM (
-    SELECT word, position, CASE WHEN hit THEN merged ELSE token END AS token, lowest IS NULL AS done,
-           lag(hit, 1, false) OVER w AS absorbed
-    FROM (
-      SELECT *, found AND CASE WHEN alone THEN nth = min(CASE WHEN found THEN nth END) OVER (PARTITION BY word)
-                               ELSE (nth - coalesce(max(CASE WHEN NOT found THEN nth END) OVER w, 0)) % 2 = 1 END AS hit
-      FROM (
-        SELECT *, merged IS NOT NULL AND merged = lowest AS found
-        FROM (
-          SELECT pair.*, merges.merged, merges.alone, min(merges.merged) OVER (PARTITION BY pair.word) AS lowest
-          FROM (SELECT word, position, token, lead(token) OVER w AS successor, row_number() OVER w AS nth
-                FROM step WHERE NOT done WINDOW w AS (PARTITION BY word ORDER BY position)) AS pair
-          LEFT JOIN merges ON merges.first = pair.token AND merges.second = pair.successor))
-      WINDOW w AS (PARTITION BY word ORDER BY position))
-    WINDOW w AS (PARTITION BY word ORDER BY position))
-  WHERE NOT absorbed)
+  (WITH pair AS MATERIALIZED (
+     SELECT tokens.*, merges.merged, merges.alone
+     FROM (SELECT word, position, token, lead(token) OVER w AS successor, row_number() OVER w AS nth
+           FROM step WHERE NOT done WINDOW w AS (PARTITION BY word ORDER BY position)) AS tokens
+     LEFT JOIN merges ON merges.first = tokens.token AND merges.second = tokens.successor),
+   best AS (
+     SELECT word, min(merged) AS lowest, arg_min(nth, merged::BIGINT << 32 | nth) AS leftmost FROM pair GROUP BY word)
+   SELECT word, position, token, done FROM (
+     SELECT word, position, CASE WHEN hit THEN merged ELSE token END AS token, lowest IS NULL AS done,
+            lag(hit, 1, false) OVER w AS absorbed
+     FROM (
+       SELECT *, found AND CASE WHEN alone THEN nth = leftmost
+                                ELSE (nth - coalesce(max(CASE WHEN NOT found THEN nth END) OVER w, 0)) % 2 = 1 END AS hit
+       FROM (SELECT pair.*, lowest, leftmost, merged IS NOT NULL AND merged = lowest AS found
+             FROM pair JOIN best USING (word))
+       WINDOW w AS (PARTITION BY word ORDER BY position))
+     WINDOW w AS (PARTITION BY word ORDER BY position))
+   WHERE NOT absorbed))
 SELECT word, list(token ORDER BY position) AS ids FROM step WHERE done GROUP BY word ORDER BY word
 """
 
@@ -72,13 +74,12 @@ class Merger:
     """A DuckDB database with the merge table and the vocabulary of one rank file."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "256MB"})
         self.byte_ids = np.array([ranks[bytes([i])] for i in range(256)], np.int32)
         self._keep("merges", _merge_table(ranks))
         self._keep("vocabulary", pa.table({"token": pa.array(ranks.values(), pa.int32()),
                                            "bytes": pa.array(ranks.keys(), pa.binary())}))
         self.split = regex.compile(PATTERN).findall
-        self.words: dict[str, bytes] = {}
 
     def _keep(self, name: str, rows: pa.Table) -> None:
         self.db.register("incoming", rows)
@@ -98,15 +99,16 @@ class Merger:
         return cut(ids.offsets.to_numpy(), ids.values.to_numpy().astype(np.uint32).tobytes(), 4)
 
     def encode(self, pieces: list[str]) -> list[bytes]:
-        """The ids of each piece of text, merging every distinct word once."""
+        """The ids of each piece of text, merging every distinct word once.
+
+        Nothing is remembered between calls; the encoder of whole texts does that.
+        """
         split = [self.split(piece) for piece in pieces]
-        new = list({w for words in split for w in words if w not in self.words})
-        for lo in range(0, len(new), 20_000):
-            self.words.update(zip(new[lo:lo + 20_000], self.merge(new[lo:lo + 20_000])))
-        found = [b"".join([self.words[w] for w in words]) for words in split]
-        if len(self.words) > 300_000:
-            self.words.clear()
-        return found
+        distinct = list({w for words in split for w in words})
+        ids: dict[str, bytes] = {}
+        for lo in range(0, len(distinct), 20_000):
+            ids.update(zip(distinct[lo:lo + 20_000], self.merge(distinct[lo:lo + 20_000])))
+        return [b"".join([ids[w] for w in words]) for words in split]
 
     def decode(self, documents: list[bytes]) -> list[bytes]:
         """The bytes that packed ids stand for."""
@@ -137,6 +139,21 @@ def _merger(path: str) -> tuple[Merger, WordEncoder]:
     return merger, WordEncoder(merger.encode, " ")
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], ranks: str) -> Iterator[pa.RecordBatch]:
+    words = _merger(ranks)[1]
+    for part in slices(batches, "text"):
+        yield pa.record_batch([part.column("doc_id"), pa.array(words(texts_of(part, "text")), pa.binary())],
+                              names=["doc_id", "ids"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], ranks: str) -> Iterator[pa.RecordBatch]:
+    merger = _merger(ranks)[0]
+    for part in slices(batches, "ids"):
+        data = merger.decode([x or b"" for x in part.column("ids").to_pylist()])
+        yield pa.record_batch([part.column("doc_id"), part.column("ids"), pa.array(data, pa.binary())],
+                              names=["doc_id", "ids", "bytes"])
+
+
 def encode_texts(docs: DataFrame, ranks: str) -> DataFrame:
     """Encode every text of ``docs`` (doc_id, text) by the rank file at path ``ranks``.
 
@@ -144,32 +161,28 @@ def encode_texts(docs: DataFrame, ranks: str) -> DataFrame:
     no ids.  There are no special tokens.  Rows keep their number; other columns
     are ignored.  Nothing is shuffled, and a task holds a few MB of text at a time.
     """
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _merger(ranks)[1]
-        for part in slices(batches, "text"):
-            yield pa.record_batch([part.column("doc_id"), pa.array(words(texts_of(part, "text")), pa.binary())],
-                                  names=["doc_id", "ids"])
-
-    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary")
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: _encoded(batches, ranks), "doc_id long, ids binary")
 
 
 def decode_ids(encoded: DataFrame, ranks: str) -> DataFrame:
     """The texts, as UTF-8 bytes, of rows (doc_id, ids); the ids are kept."""
+    return encoded.select("doc_id", "ids").mapInArrow(lambda batches: _decoded(batches, ranks),
+                                                      "doc_id long, ids binary, bytes binary")
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merger = _merger(ranks)[0]
-        for part in slices(batches, "ids"):
-            data = merger.decode([x or b"" for x in part.column("ids").to_pylist()])
-            yield pa.record_batch([part.column("doc_id"), part.column("ids"), pa.array(data, pa.binary())],
-                                  names=["doc_id", "ids", "bytes"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids binary, bytes binary")
+def encode_and_decode(docs: DataFrame, ranks: str) -> DataFrame:
+    """The ids of every text, and the bytes they decode to, for checking a vocabulary on a corpus.
+
+    Gives the rows of :func:`decode_ids` after :func:`encode_texts`, with one Python
+    worker and one database per task instead of two.
+    """
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: _decoded(_encoded(batches, ranks), ranks),
+                                                    "doc_id long, ids binary, bytes binary")
 
 
 def byte_pair_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode all documents: number of tokens, and digests of the ids and the decoded bytes."""
     ranks = str(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    docs = decode_ids(encode_texts(read_columns(spark, sf_dir, "documents", "doc_id", "text"), ranks), ranks)
+    docs = encode_and_decode(read_columns(spark, sf_dir, "documents", "doc_id", "text"), ranks)
     return docs.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
