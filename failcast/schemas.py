@@ -54,6 +54,9 @@ UNITS = _schema(
     "unit_id bigint, site_code string, equipment_model string, serial_no string, "
     "commissioned_at timestamp, retired_at timestamp")
 
+REPAIRS = _schema(
+    "repair_id bigint, unit_id bigint, started_at timestamp, ended_at timestamp, kind string")
+
 PRESETS = _schema(
     "regime_id int, preset_1 int, preset_2 int, regime_name string, max_load_pct int")
 
@@ -76,6 +79,7 @@ EVENTS = _schema(
 TABLES: dict[str, T.StructType] = {
     "readings": READINGS,
     "units": UNITS,
+    "repairs": REPAIRS,
     "presets": PRESETS,
     "workbooks": WORKBOOKS,
     "scored_readings": SCORED_READINGS,
