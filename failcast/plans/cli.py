@@ -7,6 +7,7 @@
 from __future__ import annotations
 
 import argparse
+import datetime
 
 from failcast.plans import jobs
 from failcast.plans.scoring import DEFAULT_MODEL
@@ -20,7 +21,8 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--out", required=True, help="output folder or path")
     p.add_argument("--model-id", type=int, default=None)
     p.add_argument("--bundle", default=None, help="score: model folder saved by a training run")
-    p.add_argument("--files", default=None, help="ingest: folder of .xlsx files to read instead of the table")
+    p.add_argument("--files", default=None, help="ingest, score, train: folder of .xlsx files to read instead of the tables")
+    p.add_argument("--day", type=datetime.date.fromisoformat, default=None, help="score --files: only this day's run")
     p.add_argument("--master", default=None, help="only for local runs; spark-submit sets it")
     a = p.parse_args(argv)
     spark = build_session(a.master, app_name=f"failcast-{a.job}")
@@ -28,12 +30,14 @@ def main(argv: list[str] | None = None) -> None:
         jobs.curate(spark, a.tables, a.out)
     elif a.job == "features":
         jobs.feature_table(spark, a.tables, a.out)
+    elif a.job == "score" and a.files:
+        jobs.score_files(spark, a.tables, a.out, a.files, a.day, a.model_id or DEFAULT_MODEL)
     elif a.job == "score":
         jobs.score(spark, a.tables, a.out, a.model_id or DEFAULT_MODEL, a.bundle)
     elif a.job == "ingest":
         jobs.ingest(spark, a.tables, a.out, a.files)
     else:
-        jobs.train(spark, a.tables, a.out, a.model_id or 0)
+        jobs.train(spark, a.tables, a.out, a.model_id or 0, a.files)
     spark.stop()
 
 

@@ -12,6 +12,7 @@ from failcast.operators.series import rank_descending
 from failcast.plans.readings import SERIES, curated_readings, model_input_matrix
 from failcast.session import scratch_dir
 from failcast.sources import bundles
+from failcast.sources.outputs import publish
 from failcast.sources.tables import read_table
 
 # The deployed model the daily jobs score with.
@@ -129,10 +130,11 @@ def model_bundle_roundtrip(spark: SparkSession, data_dir: str, root: str | None
 
 def run_daily_scoring(spark: SparkSession, data_dir: str, out_path: str,
                       model_id: int = DEFAULT_MODEL, bundle: str | None = None) -> None:
-    """Batch entry point: score the clean readings of ``data_dir`` and write every column + PRED.
+    """Batch entry point: score the clean readings of ``data_dir`` and publish every column + PRED.
 
     The model comes from the ``model_terms`` table, or from the folder ``bundle``
-    that a training run saved.  Missing derived values stay NULL.
+    that a training run saved.  Missing derived values stay NULL.  Earlier predictions stay
+    readable until the new ones are complete; :func:`failcast.sources.outputs.read_published` reads them.
     """
     if bundle:
         terms, _ = bundles.read_bundle(spark, bundle)
@@ -140,4 +142,4 @@ def run_daily_scoring(spark: SparkSession, data_dir: str, out_path: str,
     else:
         model = saved_model(spark, data_dir, model_id)
     scored = scored_features(curated_readings(spark, data_dir), model, keep_raw=True)
-    scored.drop("_margin").write.mode("overwrite").parquet(out_path)
+    publish(scored.drop("_margin"), out_path)
