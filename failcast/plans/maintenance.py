@@ -29,7 +29,7 @@ def alarm_outcomes(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_M
 
 def main_reason(model: ScoringModel) -> F.Column:
     """The model input that adds most to a reading's margin; the first one on a tie."""
-    parts = [F.lit(float(w)) * z for w, z in zip(model.weights, standardized(model))]
+    parts = [F.lit(w).cast("double") * z for w, z in zip(model.weights, standardized(model))]
     return F.coalesce(*[F.when(p == F.greatest(*parts), F.lit(name)) for p, name in zip(parts, schemas.MODEL_INPUTS)])
 
 
