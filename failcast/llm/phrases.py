@@ -1,20 +1,21 @@
-"""Phrases whose words stand together far more often than chance, mined in two passes over shards.
+"""Phrases whose words stand together far more often than chance, mined over shards.
 
 A phrase found often enough in all texts of a language is found at least in
 proportion in one of the shards.  The first pass therefore mines each shard, the
 rows of one task, completely, at a support lowered to the shard's part of all text.  The
-union of what is frequent somewhere is marked in a bitmap of fixed size.  The
-second pass counts all marked phrases exactly; marks shared by chance only add
-phrases that the exact counts then drop.
+union of what is frequent somewhere is marked in a bitmap of fixed size.  Marked phrases are
+then counted exactly; marks shared by chance only add phrases that the exact counts then drop.
 
-With a fixed support and ever more text, the lowered support approaches one and the
-second pass counts all phrases; raise the support with the corpus to avoid that.
+With a fixed support and ever more text, the lowered support approaches one and nearly
+everything is marked.  So phrases are counted by length, the shortest first, and a longer
+one only where both phrases with one word less have turned out to be frequent.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -124,14 +125,32 @@ def mark_phrases(docs: DataFrame, support: int, longest: int) -> np.ndarray:
     return marks.reshape(-1)
 
 
+def _has(bitmap: np.ndarray, hashes: np.ndarray, bits: int) -> np.ndarray:
+    place = _places(hashes, bits)
+    return bitmap[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1
+
+
 def frequent_phrases(docs: DataFrame, support: int, longest: int) -> DataFrame:
     """Rows (lang, phrase, size, n) for every phrase found ``support`` times or more in its language.
 
     ``docs`` has lang and text, both without nulls.  The empty phrase of size 0 stands
     for the number of all words.
     """
+    marks, known, found = mark_phrases(docs, support, longest), None, []
+    for size in range(1, longest + 1):
+        counts = _count_phrases(docs, size, marks, known).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
+        found.append(materialise(counts.where(f"size = 0 OR n >= {support}"), "phrase-counts"))
+        if size < longest:
+            known = mark_phrases(found[-1].selectExpr("lang", "phrase AS text"), 0, size)
+    return reduce(DataFrame.unionByName, found)
+
+
+def _count_phrases(docs: DataFrame, size: int, marks: np.ndarray, known: np.ndarray | None) -> DataFrame:
+    """Partial counts of the marked phrases of ``size`` words, and with those of one word the number of all words.
+
+    A longer phrase is only counted if it is in ``known`` without its last and without its first word.
+    """
     bits, limit = MARK_BITS, SLICE
-    marks = mark_phrases(docs, support, longest)
 
     def rows(lang: pa.Array, phrase: pa.Array, size: int, n: np.ndarray) -> pa.RecordBatch:
         return pa.record_batch([lang.cast(pa.string()), phrase.cast(pa.string()), pa.array(np.full(len(n), size, np.int32)),
@@ -139,24 +158,24 @@ def frequent_phrases(docs: DataFrame, support: int, longest: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, lang, lang_hash, langs, _ in _slices(batches, limit):
-            found, n = np.unique(lang, return_counts=True)
-            yield rows(langs.take(pa.array(found)), pa.array([""] * len(found), pa.large_string()), 0, n)
-            phrase = lang
-            for size, (at, hashes) in enumerate(phrase_hashes(words, lang_hash, longest), 1):
-                place = _places(hashes, bits)
-                at = at[marks[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1]
-                # A phrase is frequent only if it is so without its last word; both together tell it apart.
-                at = at[phrase[at] >= 0]
-                _, first, number, n = np.unique(phrase[at].astype(np.int64) * len(words.vocabulary) + words.number[at + size - 1],
+            if size == 1:
+                found, n = np.unique(lang, return_counts=True)
+                yield rows(langs.take(pa.array(found)), pa.array([""] * len(found), pa.large_string()), 0, n)
+            frequent = np.ones(len(lang) + 1, bool)  # whether the phrase with one word less that starts here is
+            for length, (at, hashes) in enumerate(phrase_hashes(words, lang_hash, size), 1):
+                if length == size - 1:
+                    frequent[:] = False
+                    frequent[at] = _has(known, hashes, bits)
+            at = at[frequent[at] & frequent[at + 1] & _has(marks, hashes, bits)]
+            number = lang[at]
+            for i in range(size):  # hashes may collide, so the words tell phrases apart
+                _, first, number, n = np.unique(number.astype(np.int64) * len(words.vocabulary) + words.number[at + i],
                                                 return_index=True, return_inverse=True, return_counts=True)
-                phrase = np.full(len(lang), -1, np.int32)
-                phrase[at] = number
-                first = at[first]
-                parts = [words.vocabulary.take(pa.array(words.number[first + i])) for i in range(size)]
-                yield rows(langs.take(pa.array(lang[first])), _join(parts, " "), size, n)
+            first = at[first]
+            parts = [words.vocabulary.take(pa.array(words.number[first + i])) for i in range(size)]
+            yield rows(langs.take(pa.array(lang[first])), _join(parts, " "), size, n)
 
-    counts = docs.mapInArrow(count, "lang string, phrase string, size int, n long")
-    return counts.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where(f"size = 0 OR n >= {support}")
+    return docs.mapInArrow(count, "lang string, phrase string, size int, n long")
 
 
 def mine_collocations(docs: DataFrame, support: int = 100, longest: int = 5, percent: int = 100,
@@ -174,7 +193,7 @@ def mine_collocations(docs: DataFrame, support: int = 100, longest: int = 5, per
     Null and empty texts have no words.  Repeated rows count each time.  Other columns are ignored.
     """
     docs = docs.selectExpr("coalesce(lang, 'und') AS lang", "coalesce(text, '') AS text")
-    counts = materialise(frequent_phrases(docs, support, longest), "phrase-counts")
+    counts = frequent_phrases(docs, support, longest)
     phrases = counts.where("size > 1").selectExpr("lang", "phrase", "n AS a", "split(phrase, ' ') AS words")
     part = "array_join(slice(words, {}, {}), ' ')"
     cuts = (phrases.selectExpr("lang", "phrase", "a", "words", "explode(sequence(1, size(words) - 1)) AS k")

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from failcast.llm import phrases
@@ -65,6 +66,16 @@ def test_collocations_equal_plain_counting(spark, monkeypatch, texts, size, bits
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+def test_longer_phrases_are_counted_only_if_their_parts_are_frequent(spark):
+    rows = [(f"new york city{i} is big", "en") for i in range(40)]
+    docs = spark.createDataFrame(rows, "text string, lang string").repartition(2)
+    marks = np.full((1 << phrases.MARK_BITS) // 8, 255, np.uint8)  # as if every phrase was frequent in some shard
+    frequent = spark.createDataFrame([("new", "en"), ("york", "en"), ("is", "en"), ("big", "en")], "text string, lang string")
+    known = phrases.mark_phrases(frequent, 0, 1)
+    counted = {r["phrase"] for r in phrases._count_phrases(docs, 2, marks, known).collect()}
+    assert counted == {"new york", "is big"}
+
+
 def test_query_over_documents(spark, tmp_path, texts):
     spark.createDataFrame(texts, "text string, lang string").write.parquet(str(tmp_path / "documents.parquet"))
     got = phrases.corpus_collocations(spark, str(tmp_path)).orderBy("lang", "rank").collect()
