@@ -45,6 +45,20 @@ def build_session(master: str | None = None, app_name: str = "failcast",
     return spark
 
 
+def listing_session(spark: SparkSession) -> SparkSession:
+    """A session with the settings of ``spark`` that lists folders with a few tasks per core.
+
+    Otherwise Spark starts a task for every folder, up to 10,000, each time it lists files.
+    With a folder per unit, starting them takes far longer than listing.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", 4 * spark.sparkContext.defaultParallelism)
+    return session
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 

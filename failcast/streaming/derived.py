@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from failcast import schemas
 from failcast.operators import features
 from failcast.operators.scoring import with_prediction
+from failcast.session import listing_session
 from failcast.sources import workbooks as wb
 from failcast.sources.bundles import ScoringModel
 
@@ -64,7 +65,7 @@ def start_workbook_ingest(spark: SparkSession, landing: str, out: str, checkpoin
     batch id (overwriting them), so a batch replayed after a stop rewrites the
     same output instead of adding to it.
     """
-    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE)
+    reader = (listing_session(spark).readStream.format("binaryFile").schema(BINARY_FILE)
               .option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true"))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

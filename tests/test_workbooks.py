@@ -7,6 +7,7 @@ import pytest
 
 from failcast import schemas
 from failcast.sources import workbooks as wb
+from failcast.streaming import derived
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 RNS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
@@ -110,3 +111,17 @@ def test_parse_and_infer_on_spark(spark):
     assert types["Cycle"] == (2, "double") and types["Fail"] == (1, "boolean")
     assert types["Note"] == (1, "string") and types["Preset_1"] == (1, "bigint")
     assert types["Other"] == (1, "boolean")
+
+
+def test_many_folders_are_listed_by_few_tasks(spark, tmp_path):
+    few = 4 * spark.sparkContext.defaultParallelism
+    for k in range(max(few, 32) + 8):  # one made-up file in each folder
+        (tmp_path / f"in/{k}").mkdir(parents=True)
+        (tmp_path / f"in/{k}/a.xlsx").write_bytes(b"no workbook")
+    query = derived.start_workbook_ingest(spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    assert derived.read_quarantine(spark, f"{tmp_path}/out").count() == max(few, 32) + 8
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(query.runId) for s in tracker.getJobInfo(j).stageIds]
+    listed = [s.numTasks for s in stages if s and s.numTasks > few]
+    assert stages and not listed
