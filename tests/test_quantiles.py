@@ -1,8 +1,12 @@
 """Exact quantiles match NumPy's linear interpolation, whatever the distribution of the values."""
 
+import re
+
 import numpy as np
 import pytest
 
+from failcast.operators import evaluation, quantiles
+from failcast.operators.joins import join_small
 from failcast.operators.quantiles import approx_quantile, exact_quantile
 
 
@@ -53,3 +57,25 @@ def test_value_repeated_in_most_rows(spark):
         got = exact_quantile(df, [], "v", q, out="x").collect()[0]
         assert (got["n"], got["x"]) == (len(vals), pytest.approx(np.quantile(vals, q), rel=1e-12))
     assert exact_quantile(df.limit(0), [], "v", 0.5).collect() == []
+
+
+def test_a_large_group_is_not_gathered_in_one_task(spark, monkeypatch):
+    joined = []
+
+    def join(big, small, on, how="inner", **bounds):
+        joined.append(join_small(big, small, on, how, **bounds))
+        return joined[-1]
+
+    monkeypatch.setattr(quantiles, "join_small", join)
+    monkeypatch.setattr(evaluation, "join_small", join)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        values = spark.range(1000).selectExpr("'a' AS g", "double(id) AS v", "id div 1000 AS model_id", "int(id % 2) AS target",
+                                              "id / 1000D AS prob_pos", "1L AS n")
+        assert exact_quantile(values, ["g"], "v", 0.5).first()["quantile"] == 499.5
+        evaluation._by_score(values)
+        plans = [j._jdf.queryExecution().executedPlan().toString() for j in (joined[0], joined[2], joined[3])]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert [re.search(r"\w+Join\b", p)[0] for p in plans] == ["BroadcastHashJoin"] * 3
