@@ -28,11 +28,11 @@ from pyspark.sql import functions as F
 SEG = "_seg"
 HALO = "_halo"
 
-# Order values per segment.  A segment holds at most this many rows (about 4
-# million), which bounds the rows any single window task must sort however
+# Order values per segment.  A segment holds at most this many rows (about 260
+# thousand), which bounds the rows any single window task must sort however
 # skewed the keys; the edge table of one series then holds at most
-# 2 * max(before, after) rows per 4 million rows of the series.
-DEFAULT_WIDTH = 1 << 22
+# 2 * max(before, after) rows per 260 thousand rows of the series.
+DEFAULT_WIDTH = 1 << 18
 
 
 @dataclass

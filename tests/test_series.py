@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from failcast.operators import features
-from failcast.operators.series import with_position, with_running
+from failcast.operators.series import segment_series, with_position, with_running
 
 
 def _table(seed, n=120):
@@ -81,3 +81,10 @@ def test_rank_descending_equals_sql_rank(spark):
     want = {r["id"]: (r["rk"] if r["share"] is not None else None)
             for r in df.select("id", "share", F.rank().over(w).alias("rk")).collect()}
     assert got == want
+
+
+def test_a_long_series_is_cut_into_parts_that_one_task_can_sort(spark):
+    rows = spark.range(1 << 20).withColumnRenamed("id", "cycle")
+    parts = segment_series(rows, [], "cycle", before=4, after=1, carry=[]).df.groupBy("_seg").count().collect()
+    assert sum(r["count"] for r in parts) == (1 << 20) + 5 * (len(parts) - 1)
+    assert max(r["count"] for r in parts) < 300_000
